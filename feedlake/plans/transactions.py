@@ -92,14 +92,15 @@ def upper_type(df: DataFrame) -> DataFrame:
     return df.withColumn("type", F.upper("type"))
 
 
-def with_feed_position(feed: DataFrame, files: DataFrame) -> DataFrame:
+def with_feed_position(feed: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Add ``_pos``: the line's place in feed order (landed_ts, file_id, line_no).
 
     ``files`` is the landed-file table; it is joined on ``file_id`` and is
-    broadcast by Spark's planner only when its measured size allows.
+    broadcast by Spark's planner only when its measured size allows.  With
+    ``how="inner"`` lines of unknown files are dropped.
     """
     landed = files.select("file_id", "landed_ts")
-    return feed.join(landed, "file_id", "left").withColumn(
+    return feed.join(landed, "file_id", how).withColumn(
         "_pos", F.struct("landed_ts", "file_id", "line_no")
     ).drop("landed_ts")
 
