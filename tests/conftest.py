@@ -128,3 +128,8 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9, abs_tol: float
     expected.sort(key=lambda r: tuple(_key(v) for v in r))
     for g, e in zip(got, expected):
         assert all(_same(a, b, rel, abs_tol) for a, b in zip(g, e)), (g, e)
+
+
+def same_multiset(a, b) -> bool:
+    """Two DataFrames hold the same rows with the same multiplicities (NaN equals NaN)."""
+    return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
