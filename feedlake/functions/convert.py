@@ -71,23 +71,41 @@ def is_integer_text(c: Column | str) -> Column:
     return clean_string(c).rlike(INTEGER_PATTERN)
 
 
-def _digits(c: Column | str) -> Column:
-    return F.regexp_replace(clean_string(c), "_", "")
+def integer_from_trimmed(t: Column, type_name: str = "bigint") -> Converted:
+    """Integer conversion of already-trimmed text (see :func:`clean_integer`)."""
+    value = F.when(t.rlike(INTEGER_PATTERN), F.regexp_replace(t, "_", "").try_cast(type_name))
+    return Converted(value, F.when(t.isNotNull(), value.isNotNull()))
+
+
+def truth_from_trimmed(t: Column) -> Converted:
+    """Integer truth of already-trimmed text (see :func:`integer_truth`)."""
+    ok = t.rlike(INTEGER_PATTERN)
+    zero = t.rlike(r"^[+-]?0(_?0)*$")
+    return Converted(F.when(ok, ~zero), F.when(t.isNotNull(), ok))
+
+
+def double_from_trimmed(t: Column) -> Converted:
+    """Unrounded float conversion of already-trimmed text (see :func:`parse_double`)."""
+    lower = F.lower(t)
+    special = t.rlike(SPECIAL_PATTERN)
+    numeric = t.rlike(DECIMAL_PATTERN)
+    special_value = (
+        F.when(lower.endswith("nan"), F.lit(NAN))
+        .when(lower.startswith("-"), F.lit(-INF))
+        .otherwise(F.lit(INF))
+    )
+    value = F.when(special, special_value).when(numeric, F.regexp_replace(t, "_", "").try_cast("double"))
+    return Converted(value, F.when(t.isNotNull(), special | numeric))
 
 
 def clean_integer(c: Column | str, type_name: str = "bigint") -> Converted:
     """Read integer text into ``type_name``; values that overflow it fail."""
-    raw = _col(c)
-    value = F.when(is_integer_text(raw), _digits(raw).try_cast(type_name))
-    return Converted(value, F.when(raw.isNotNull(), value.isNotNull()))
+    return integer_from_trimmed(clean_string(c), type_name)
 
 
 def integer_truth(c: Column | str) -> Converted:
     """Truth of integer text of any size: true when non-zero, false for zero."""
-    raw = _col(c)
-    ok = is_integer_text(raw)
-    zero = _digits(raw).rlike(r"^[+-]?0+$")
-    return Converted(F.when(ok, ~zero), F.when(raw.isNotNull(), ok))
+    return truth_from_trimmed(clean_string(c))
 
 
 def text_truth(c: Column | str) -> Column:
@@ -130,18 +148,7 @@ def round_places(x: Column | str, places: int) -> Column:
 
 def parse_double(c: Column | str) -> Converted:
     """Read float text as Python's ``float()`` does, without rounding."""
-    raw = _col(c)
-    t = clean_string(raw)
-    lower = F.lower(t)
-    special = t.rlike(SPECIAL_PATTERN)
-    numeric = t.rlike(DECIMAL_PATTERN)
-    special_value = (
-        F.when(lower.endswith("nan"), F.lit(NAN))
-        .when(lower.startswith("-"), F.lit(-INF))
-        .otherwise(F.lit(INF))
-    )
-    value = F.when(special, special_value).when(numeric, F.regexp_replace(t, "_", "").try_cast("double"))
-    return Converted(value, F.when(raw.isNotNull(), special | numeric))
+    return double_from_trimmed(clean_string(c))
 
 
 def clean_decimal(c: Column | str, places: int = 8) -> Converted:

@@ -66,14 +66,21 @@ def column_range(df: DataFrame, first: str, last: str) -> DataFrame:
 def convert_field(field: Field, raw: Column | None = None) -> convert.Converted:
     """The strict converter of one field: trims, parses and rounds."""
     c = F.col(field.source) if raw is None else raw
+    return _from_trimmed(field, convert.clean_string(c), rounded=True)
+
+
+def _from_trimmed(field: Field, t: Column, rounded: bool) -> convert.Converted:
     if field.kind == STRING:
-        return convert.Converted(convert.clean_string(c), F.when(c.isNotNull(), F.lit(True)))
+        return convert.Converted(t, F.when(t.isNotNull(), F.lit(True)))
     if field.kind in (INT, BIGINT):
-        return convert.clean_integer(c, field.kind)
+        return convert.integer_from_trimmed(t, field.kind)
     if field.kind == DECIMAL:
-        return convert.clean_decimal(c, field.places)
+        parsed = convert.double_from_trimmed(t)
+        if rounded:
+            return convert.Converted(convert.round_places(parsed.value, field.places), parsed.ok)
+        return parsed
     if field.kind == TRUTH:
-        return convert.integer_truth(c)
+        return convert.truth_from_trimmed(t)
     raise ValueError(f"unknown field kind {field.kind!r}")
 
 
@@ -81,6 +88,50 @@ def _blank(raw: Column) -> Column:
     return raw.isNull() | (raw == F.lit(""))
 
 
+def staged(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """Convert the fields in three projections: trim, parse, then round.
+
+    Each step refers to the previous step's columns, so every trimmed text
+    and parsed number is computed once per row; Spark keeps the projections
+    apart because the expensive columns are used more than once.  Output:
+    the ``keep`` columns, ``_r<i>`` (raw text), ``_v<i>`` (typed value, NULL
+    when blank or failing) and ``_f<i>`` (the field fails).
+    """
+    n = range(len(fields))
+    trimmed = df.select(
+        *[F.col(c) for c in keep],
+        *[F.col(f.source).alias(f"_r{i}") for i, f in zip(n, fields)],
+        *[convert.clean_string(F.col(f.source)).alias(f"_t{i}") for i, f in zip(n, fields)],
+    )
+    parsed_cols = []
+    for i, f in zip(n, fields):
+        conv = _from_trimmed(f, F.col(f"_t{i}"), rounded=False)
+        ok = ~_blank(F.col(f"_r{i}")) & F.coalesce(conv.ok, F.lit(False))
+        parsed_cols += [F.when(ok, conv.value).alias(f"_p{i}"), ok.alias(f"_o{i}")]
+    parsed = trimmed.select(*[F.col(c) for c in keep], *[F.col(f"_r{i}") for i in n], *parsed_cols)
+    final = []
+    for i, f in zip(n, fields):
+        value = F.col(f"_p{i}")
+        if f.kind == DECIMAL:
+            value = convert.round_places(value, f.places)
+        final += [
+            value.cast(f.spark_type).alias(f"_v{i}"),
+            (~_blank(F.col(f"_r{i}")) & ~F.col(f"_o{i}")).alias(f"_f{i}"),
+        ]
+    return parsed.select(*[F.col(c) for c in keep], *[F.col(f"_r{i}") for i in n], *final)
+
+
+def _bad_fields_of_staged(fields: Sequence[Field]) -> Column:
+    return F.array_compact(F.array(*[F.when(F.col(f"_f{i}"), F.lit(f.source)) for i, f in enumerate(fields)]))
+
+
+def _any_fails(fields: Sequence[Field]) -> Column:
+    cond = F.lit(False)
+    for i in range(len(fields)):
+        cond = cond | F.col(f"_f{i}")
+    return cond
+
+
 def converted_value(field: Field) -> Column:
     """The field's typed value: NULL for NULL, empty or failing text."""
     raw = F.col(field.source)
@@ -91,7 +142,8 @@ def converted_value(field: Field) -> Column:
 def field_fails(field: Field) -> Column:
     """True when non-empty text of the field does not convert."""
     raw = F.col(field.source)
-    return ~_blank(raw) & ~F.coalesce(convert_field(field, raw).ok, F.lit(True))
+    conv = _from_trimmed(field, convert.clean_string(raw), rounded=False)
+    return ~_blank(raw) & ~F.coalesce(conv.ok, F.lit(True))
 
 
 def bad_fields(fields: Sequence[Field]) -> Column:
@@ -105,46 +157,58 @@ def normalize(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
     Output: the ``keep`` columns, one typed column per field and
     ``bad_fields``.  No row is dropped.
     """
-    return df.select(
+    s = staged(df, fields, keep)
+    return s.select(
         *[F.col(c) for c in keep],
-        *[converted_value(f).alias(f.target) for f in fields],
-        bad_fields(fields).alias("bad_fields"),
+        *[F.col(f"_v{i}").alias(f.target) for i, f in enumerate(fields)],
+        _bad_fields_of_staged(fields).alias("bad_fields"),
     )
 
 
 def accepted(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose fields all convert, typed, with the ``keep`` columns first."""
-    return normalize(df, fields, keep).filter(F.size("bad_fields") == 0).drop("bad_fields")
+    s = staged(df, fields, keep)
+    return s.filter(~_any_fails(fields)).select(
+        *[F.col(c) for c in keep], *[F.col(f"_v{i}").alias(f.target) for i, f in enumerate(fields)]
+    )
 
 
 def rejects(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Rows with at least one failing field: raw values and ``bad_fields``."""
-    return df.select(
+    s = staged(df, fields, keep)
+    return s.filter(_any_fails(fields)).select(
         *[F.col(c) for c in keep],
-        *[F.col(f.source) for f in fields],
-        bad_fields(fields).alias("bad_fields"),
-    ).filter(F.size("bad_fields") > 0)
+        *[F.col(f"_r{i}").alias(f.source) for i, f in enumerate(fields)],
+        _bad_fields_of_staged(fields).alias("bad_fields"),
+    )
 
 
 def lenient_value(field: Field) -> Column:
     """Cast without trimming text or rounding; text that does not convert is NULL."""
     raw = F.col(field.source)
     if field.kind == STRING:
-        value = raw
-    elif field.kind in (INT, BIGINT):
-        value = convert.clean_integer(raw, field.kind).value
-    elif field.kind == DECIMAL:
-        value = convert.parse_double(raw).value
-    elif field.kind == TRUTH:
-        value = convert.integer_truth(raw).value
-    else:
-        raise ValueError(f"unknown field kind {field.kind!r}")
-    return value.cast(field.spark_type).alias(field.target)
+        return raw.alias(field.target)
+    return _from_trimmed(field, convert.clean_string(raw), rounded=False).value.cast(field.spark_type).alias(field.target)
 
 
 def rename_cast(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Pick, order, rename and type the fields leniently; no row is dropped."""
-    return df.select(*[lenient_value(f) for f in fields])
+    """Pick, order, rename and type the fields leniently; no row is dropped.
+
+    Text is trimmed in a first projection only to read numbers; text fields
+    pass through unchanged.
+    """
+    n = range(len(fields))
+    trimmed = df.select(
+        *[F.col(f.source).alias(f"_r{i}") for i, f in zip(n, fields)],
+        *[convert.clean_string(F.col(f.source)).alias(f"_t{i}") for i, f in zip(n, fields) if f.kind != STRING],
+    )
+    out = []
+    for i, f in zip(n, fields):
+        if f.kind == STRING:
+            out.append(F.col(f"_r{i}").alias(f.target))
+        else:
+            out.append(_from_trimmed(f, F.col(f"_t{i}"), rounded=False).value.cast(f.spark_type).alias(f.target))
+    return trimmed.select(*out)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
