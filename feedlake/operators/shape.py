@@ -165,22 +165,33 @@ def normalize(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
     )
 
 
+def _rows_where(df: DataFrame, keep_row: Column, columns: Sequence[Column]) -> DataFrame:
+    """Rows of ``df`` where ``keep_row`` holds, projected to ``columns``.
+
+    Written as a generator instead of a filter: Catalyst pushes a filter
+    below the conversion projections and inlines their expressions into the
+    condition, converting every value twice; a generator stays where it is.
+    """
+    packed = F.filter(F.array(F.struct(*columns)), lambda _: keep_row)
+    return df.select(F.inline(packed))
+
+
 def accepted(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose fields all convert, typed, with the ``keep`` columns first."""
     s = staged(df, fields, keep)
-    return s.filter(~_any_fails(fields)).select(
-        *[F.col(c) for c in keep], *[F.col(f"_v{i}").alias(f.target) for i, f in enumerate(fields)]
-    )
+    columns = [F.col(c) for c in keep] + [F.col(f"_v{i}").alias(f.target) for i, f in enumerate(fields)]
+    return _rows_where(s, ~_any_fails(fields), columns)
 
 
 def rejects(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Rows with at least one failing field: raw values and ``bad_fields``."""
     s = staged(df, fields, keep)
-    return s.filter(_any_fails(fields)).select(
-        *[F.col(c) for c in keep],
-        *[F.col(f"_r{i}").alias(f.source) for i, f in enumerate(fields)],
-        _bad_fields_of_staged(fields).alias("bad_fields"),
+    columns = (
+        [F.col(c) for c in keep]
+        + [F.col(f"_r{i}").alias(f.source) for i, f in enumerate(fields)]
+        + [_bad_fields_of_staged(fields).alias("bad_fields")]
     )
+    return _rows_where(s, _any_fails(fields), columns)
 
 
 def lenient_value(field: Field) -> Column:
