@@ -16,17 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        raise ValueError("at least one grouping column is needed")
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
 def exact_percentiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -37,14 +26,19 @@ def exact_percentiles(
     """Per group: ``n`` and, per probability, linear interpolation at ``p * (n - 1)``.
 
     Values must be non-NULL and non-NaN (filter before calling).  Groups
-    with NULL keys are groups too.  Output columns: groups, ``n``, names.
+    with NULL keys are groups too; probability 1.0 gives the maximum.
+    Output columns: groups, ``n``, names.  The rank and group size come
+    from one window over the counted values, so no join back is needed.
     """
     groups = list(groups)
     counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_hi", F.sum("_c").over(order) - 1).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-    sizes = counted.groupBy(*groups).agg(F.sum("_c").cast("bigint").alias("n"))
-    with_n = _null_safe_join(ranked, sizes, groups)
+    group = Window.partitionBy(*groups)
+    order = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_n = (
+        counted.withColumn("_hi", F.sum("_c").over(order) - 1)
+        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+        .withColumn("n", F.sum("_c").over(group).cast("bigint"))
+    )
     wanted = []
     for p in probs:
         pos = F.lit(float(p)) * (F.col("n") - 1)

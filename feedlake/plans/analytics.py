@@ -408,9 +408,7 @@ FROM clean WHERE step IS NOT NULL GROUP BY 1
 def amount_percentiles(clean: DataFrame) -> DataFrame:
     """Exact p50, p90, p99 (linear interpolation) and max amount per upper-cased type."""
     rows = tx.upper_type(clean).filter(not_nan("amount"))
-    pct = stats.exact_percentiles(rows, ["type"], "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
-    top = rows.groupBy("type").agg(F.max("amount").alias("max"))
-    return pct.join(top, pct["type"].eqNullSafe(top["type"])).select(pct["type"], "n", "p50", "p90", "p99", "max")
+    return stats.exact_percentiles(rows, ["type"], "amount", [0.5, 0.9, 0.99, 1.0], ["p50", "p90", "p99", "max"])
 
 
 def amount_percentiles_by_type(spark: SparkSession, root: str) -> DataFrame:
