@@ -199,12 +199,17 @@ def _write_intervals(spark: SparkSession, placed: DataFrame, table: str, folder:
     rows = dedup.exact(tx.prepared(placed, keep=INTERVAL_COLUMNS))
     rejected = shape.rejects(placed, tx.TRANSACTION_FIELDS, [*INTERVAL_COLUMNS, *tx.LINE_ID])
     for name, df in ((table, rows), (quarantine, rejected)):
-        overwrite_partitions(spark, name, shape.conform(df, spark.table(name).schema))
+        grouped = shape.conform(df, spark.table(name).schema).hint("rebalance", *INTERVAL_COLUMNS)
+        overwrite_partitions(spark, name, grouped)
 
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Overwrite only the partitions of ``name`` that ``df`` has rows for.
 
+    Callers hint ``rebalance`` on the partition columns first: AQE then
+    groups each partition's rows into few files, splitting a partition that
+    holds a large share of the rows over several tasks.
+
     ``insertInto`` reads the overwrite mode from the session, so it is set
     to dynamic for this write and restored afterwards.
     """
