@@ -1,11 +1,10 @@
 """Order statistics and sketches over grouped values.
 
 ``exact_percentiles`` first counts each (group, value) pair, a map-side
-combined aggregation, so repeated values never travel twice.  A running sum
-over the counted values then gives each distinct value its rank range, and
-only the rows holding the wanted ranks are kept.  The running sum streams
-through a sorted, spillable partition; nothing collects a group's values
-into memory.
+combined aggregation, so repeated values never travel twice.  Approximate
+quantile sketches then split each group into value buckets whose counts
+give exact rank offsets, and only the buckets holding a wanted rank are
+ranked exactly.  No task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -22,45 +21,69 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
+    buckets: int = 256,
 ) -> DataFrame:
     """Per group: ``n`` and, per probability, linear interpolation at ``p * (n - 1)``.
 
     Values must be non-NULL and non-NaN (filter before calling).  Groups
     with NULL keys are groups too; probability 1.0 gives the maximum.
-    Output columns: groups, ``n``, names.  The rank and group size come
-    from one window over the counted values, so no join back is needed.
+    Output columns: groups, ``n``, names.
+
+    Exact selection without one task per group: values are counted per
+    (group, value); a mergeable quantile sketch cuts each group into about
+    ``buckets`` value ranges; bucket counts give each bucket's rank offset;
+    only the buckets holding a wanted rank are ranked exactly, each in its
+    own window partition of about 1/``buckets`` of the group's values.
     """
     groups = list(groups)
+    g = [F.col(c) for c in groups]
     counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*groups)
-    order = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_n = (
-        counted.withColumn("_hi", F.sum("_c").over(order) - 1)
-        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-        .withColumn("n", F.sum("_c").over(group).cast("bigint"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10_000).alias("_bounds"))
+    bounds = bounds.select(*[F.col(c).alias(f"_g_{c}") for c in groups], "_bounds")
+    on = F.lit(True)
+    for c in groups:
+        on = on & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    bucketed = counted.join(bounds, on).select(
+        *g, value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket")
     )
+    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("_c").alias("_bc"))
+    in_group = Window.partitionBy(*groups)
+    offsets = per_bucket.select(
+        *g,
+        "_bucket",
+        "_bc",
+        (F.sum("_bc").over(in_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        F.sum("_bc").over(in_group).cast("bigint").alias("n"),
+    ).withColumn("_off", F.coalesce(F.col("_off"), F.lit(0)))
     wanted = []
     for p in probs:
         pos = F.lit(float(p)) * (F.col("n") - 1)
         k = F.floor(pos).cast("bigint")
-        k1 = F.least(k + 1, F.col("n") - 1)
-        wanted.append((pos, k, k1))
-    holds = None
+        wanted.append((pos, k, F.least(k + 1, F.col("n") - 1)))
+    holds = F.lit(False)
     for _, k, k1 in wanted:
         for idx in (k, k1):
-            term = (F.col("_lo") <= idx) & (idx <= F.col("_hi"))
-            holds = term if holds is None else holds | term
-    picked = with_n.filter(holds)
+            holds = holds | ((F.col("_off") <= idx) & (idx < F.col("_off") + F.col("_bc")))
+    needed = offsets.filter(holds).select(*[F.col(c).alias(f"_g_{c}") for c in groups], "_bucket", "_off", "n")
+    on = F.col("_bucket") == F.col("_nb")
+    for c in groups:
+        on = on & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    picked = bucketed.join(needed.withColumnRenamed("_bucket", "_nb"), on)
+    local = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = picked.withColumn("_hi", F.col("_off") + F.sum("_c").over(local) - 1).withColumn(
+        "_lo", F.col("_hi") - F.col("_c") + 1
+    )
     aggs = []
     for i, (_, k, k1) in enumerate(wanted):
         aggs.append(F.max(F.when((F.col("_lo") <= k) & (k <= F.col("_hi")), F.col(value))).alias(f"_a{i}"))
         aggs.append(F.max(F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col(value))).alias(f"_b{i}"))
-    per_group = picked.groupBy(*groups, "n").agg(*aggs)
-    out = [F.col(g) for g in groups] + [F.col("n")]
+    per_group = ranked.groupBy(*groups, "n").agg(*aggs)
+    out = [F.col(c) for c in groups] + [F.col("n")]
     for i, (name, (pos, k, _)) in enumerate(zip(names, wanted)):
         frac = pos - k
-        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
-        out.append(F.when(frac == 0, a).otherwise(a + (b - a) * frac).alias(name))
+        lo, hi = F.col(f"_a{i}"), F.col(f"_b{i}")
+        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return per_group.select(*out)
 
 
