@@ -105,12 +105,18 @@ def table_rows(spark: SparkSession, name: str) -> DataFrame:
 
 # --- append load ----------------------------------------------------------------------
 
-def load_transactions(spark: SparkSession, feed: DataFrame, table: str, folder: str) -> LoadReport:
+def load_transactions(spark: SparkSession, feed: DataFrame, table: str, folder: str, on_error: str = "drop") -> LoadReport:
     """Prepare the feed, drop exact repeats and append to ``table`` in one job.
 
-    Rejected lines go to ``<table>_rejects``.  Nothing is written when no
-    line is accepted.  The append never compares with stored rows.
+    Rejected lines go to ``<table>_rejects``; with ``on_error="fail"`` any
+    rejected line raises ``ValueError`` before anything is written.  Nothing
+    is written when no line is accepted.  The append never compares with
+    stored rows.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    if on_error == "fail" and not tx.rejected(feed).isEmpty():
+        raise ValueError("feed has lines that do not convert")
     ensure_table(spark, table, folder)
     quarantine = f"{table}_rejects"
     ensure_table(spark, quarantine, folder, tx.REJECT_SCHEMA)
@@ -290,15 +296,32 @@ WHERE len(bad_fields) = 0 AND event_ts >= TIMESTAMP '2024-03-20 02:00:00' AND ev
 
 # --- merges ------------------------------------------------------------------------------
 
-def _key_match(keys: list[str], prefix: str):
+def _key_match(keys: list[str], prefix: str, null_safe: bool = False):
     cond = None
     for k in keys:
-        term = F.col(k) == F.col(f"{prefix}{k}")
+        term = F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) if null_safe else F.col(k) == F.col(f"{prefix}{k}")
         cond = term if cond is None else cond & term
     return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str], set_columns: list[str], schema: T.StructType) -> DataFrame:
+def _missing_keys(source: DataFrame, target: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    """Source rows whose key equals no target key (NULL parts never match unless ``null_safe``)."""
+    target_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_t_{k}")) if null_safe else F.col(k) == F.col(f"_t_{k}")
+        cond = term if cond is None else cond & term
+    return source.join(target_keys, cond, "left_anti")
+
+
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: list[str],
+    set_columns: list[str],
+    schema: T.StructType,
+    null_safe: bool = False,
+) -> DataFrame:
     """Target rows with a matching key take ``set_columns`` from the source; new keys are added.
 
     ``source`` must hold one row per key.  Keys match by equality, so a key
@@ -310,21 +333,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], set_columns: l
     """
     prefix = "_s_"
     src = source.select(*[F.col(c).alias(f"{prefix}{c}") for c in source.columns], F.lit(True).alias("_matched"))
-    joined = target.join(src, _key_match(keys, prefix), "left")
+    joined = target.join(src, _key_match(keys, prefix, null_safe), "left")
     updated = joined.select(
         *[
             F.when(F.col("_matched"), F.col(f"{prefix}{c}")).otherwise(F.col(c)).alias(c) if c in set_columns else F.col(c)
             for c in target.columns
         ]
     )
-    target_keys = target.select(*keys).distinct()
-    inserted = source.join(target_keys, keys, "left_anti")
+    inserted = _missing_keys(source, target, keys, null_safe)
     return shape.conform(updated, schema).unionByName(shape.conform(inserted, schema))
 
 
-def insert_missing_keys(target: DataFrame, source: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+def insert_missing_keys(
+    target: DataFrame, source: DataFrame, keys: list[str], schema: T.StructType, null_safe: bool = False
+) -> DataFrame:
     """Target unchanged plus source rows whose key equals no target key."""
-    inserted = source.join(target.select(*keys).distinct(), keys, "left_anti")
+    inserted = _missing_keys(source, target, keys, null_safe)
     return shape.conform(target, schema).unionByName(shape.conform(inserted, schema))
 
 
@@ -335,6 +359,7 @@ def merge_into(
     keys: list[str] | None = None,
     set_columns: list[str] | None = None,
     order_by: list[str] | None = None,
+    null_safe: bool = False,
 ) -> None:
     """Merge ``source`` into ``table`` and replace the table in one commit.
 
@@ -343,7 +368,9 @@ def merge_into(
     column as the key.  The source is deduplicated first: exact copies, then,
     when ``order_by`` names source columns, the last row per key by that
     order (those columns are not stored).  Without ``order_by`` the source
-    must already hold one row per key.  An empty source raises ``ValueError``.
+    must already hold one row per key.  Keys compare with ``=`` so NULL key
+    parts never match, as in SQL ``MERGE``; ``null_safe=True`` lets NULL
+    equal NULL instead.  An empty source raises ``ValueError``.
     """
     if source.isEmpty():
         raise ValueError("no records to merge")
@@ -354,9 +381,9 @@ def merge_into(
         rows = dedup.keep_last(rows, keys or [], order_by).drop(*order_by)
     keys = list(keys) if keys is not None else list(rows.columns)
     if set_columns:
-        result = upsert(current, rows, keys, set_columns, schema)
+        result = upsert(current, rows, keys, set_columns, schema, null_safe)
     else:
-        result = insert_missing_keys(current, rows, keys, schema)
+        result = insert_missing_keys(current, rows, keys, schema, null_safe)
     tables.replace(spark, table, result)
 
 

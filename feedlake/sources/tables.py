@@ -52,6 +52,20 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}{where}")
 
 
+def list_namespaces(spark: SparkSession) -> list[str]:
+    """Names of the catalog's namespaces (``SHOW NAMESPACES``)."""
+    return [r[0] for r in spark.sql("SHOW NAMESPACES").collect()]
+
+
+def drop_namespace(spark: SparkSession, namespace: str, cascade: bool = False) -> None:
+    """Drop a namespace from the catalog, with its tables when ``cascade`` is set.
+
+    Tables made here are external, so their data files stay where they are;
+    only catalog entries are removed.  Dropping is always an explicit call.
+    """
+    spark.sql(f"DROP NAMESPACE IF EXISTS {quote(namespace)}{' CASCADE' if cascade else ''}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

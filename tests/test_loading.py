@@ -176,3 +176,28 @@ def test_run_requests_loads_each_valid_interval(spark, sf001):
     got = {(r.interval_start, r.interval_end): r["count"] for r in loaded.collect()}
     want = {(r.interval_start, r.interval_end): r.rows for r in expected.collect()}
     assert got == want
+
+
+def test_null_safe_merge_matches_null_keys(spark):
+    target, source = _small_tables(spark)
+    name = _fresh_small_table(spark, target)
+    ld.merge_into(spark, name, source, ["k"], ["status"], order_by=["seq"], null_safe=True)
+    got = _sorted(rows_of_spark(spark.table(name)))
+    assert got == _sorted([(1, "y", 10.0), (2, None, 20.0), (2, None, 21.0), (None, "q", 0.0), (4, "d", 40.0), (3, "c", 30.0)])
+    ld.merge_into(spark, name, source, ["k"], ["status"], order_by=["seq"], null_safe=True)
+    assert spark.table(name).count() == 6
+
+
+def test_load_can_fail_on_rejects(spark, odd):
+    namespace, folder = ld.new_warehouse(spark)
+    feed = read_table(spark, odd, "txn_feed")
+    with pytest.raises(ValueError):
+        ld.load_transactions(spark, feed, f"{namespace}.transactions", folder, on_error="fail")
+    assert not spark.catalog.tableExists(f"{namespace}.transactions")
+
+
+def test_namespaces_list_and_drop(spark):
+    namespace, _ = ld.new_warehouse(spark, "scratch")
+    assert namespace in tables.list_namespaces(spark)
+    tables.drop_namespace(spark, namespace, cascade=True)
+    assert namespace not in tables.list_namespaces(spark)
