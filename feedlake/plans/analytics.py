@@ -520,13 +520,13 @@ def heavy_hitters(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Receiving accounts holding at least ``share`` of all rows.
 
     Counts are exact (a map-side combined count per account, so the error
-    bound is zero); the share's denominator is a scalar subquery.
+    bound is zero).  The share's denominator is a scalar subquery over the
+    same per-account counts (NULL accounts included), not a second pass
+    over the rows.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
-    counts = clean.filter(F.col("destination_id").isNotNull()).groupBy("destination_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_est")
-    )
-    return counts.filter(F.col("rows_est") >= F.lit(share) * total).select(
+    counts = clean.groupBy("destination_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows_est"))
+    total = counts.select(F.sum("rows_est")).scalar()
+    return counts.filter(F.col("destination_id").isNotNull() & (F.col("rows_est") >= F.lit(share) * total)).select(
         "destination_id", "rows_est", (F.col("rows_est") / total).alias("share_est")
     )
 
