@@ -30,3 +30,40 @@ REPORTS = [
 def test_report_matches_reference_sql(spark, scale, job, sql):
     root = table_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_reports_stay_within_bounds(spark, scale):
+    root = table_root(scale)
+    con = duck(root)
+    base = a.CLEAN_TRANSACTIONS_CTE
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in con.execute(base + f"SELECT {a._DAY_SQL} AS day, count(DISTINCT origin_id), count(DISTINCT destination_id) FROM clean WHERE step IS NOT NULL GROUP BY 1").fetchall()
+    }
+    got = {r.day: (r.origins_est, r.destinations_est) for r in a.approx_distinct_accounts_daily(spark, root).collect()}
+    assert set(got) == set(exact)
+    for day, (o, d) in exact.items():
+        for est, true in zip(got[day], (o, d)):
+            assert abs(est - true) <= (2 if true < 40 else 0.05 * true), (day, est, true)
+
+    n_rows = con.execute(base + "SELECT count(*) FROM clean").fetchall()[0][0]
+    counts = dict(con.execute(base + "SELECT destination_id, count(*) FROM clean WHERE destination_id IS NOT NULL GROUP BY 1").fetchall())
+    hitters = {r.destination_id: r for r in a.heavy_hitter_destinations(spark, root).collect()}
+    assert {k for k, c in counts.items() if c >= 0.01 * n_rows} <= set(hitters)
+    for k, r in hitters.items():
+        assert counts[k] >= 0.005 * n_rows
+        assert abs(r.rows_est - counts[k]) <= 0.001 * n_rows
+        assert r.share_est == pytest.approx(r.rows_est / n_rows)
+
+    amounts = {}
+    for t, x in con.execute(base + "SELECT upper(type), amount FROM clean WHERE amount IS NOT NULL AND NOT isnan(amount)").fetchall():
+        amounts.setdefault(t, []).append(x)
+    for r in a.approx_amount_quantiles(spark, root).collect():
+        values = sorted(amounts[r.type])
+        n = len(values)
+        assert r.n == n
+        for p, q in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks, (r.type, q)
+            assert min(abs(rank - p * n) for rank in ranks) <= 0.01 * n + 1, (r.type, p)
