@@ -2,7 +2,7 @@
 
 Each round is a join of the edges with the current vertex values followed by
 a per-vertex aggregation, which Spark combines map-side, so a hub vertex
-with millions of edges sends one partial row per map task.  The driver only
+with millions of edges sends one partial row per map task.  Spark's driver only
 loops and reads one number per round to test convergence; every round's
 result is checkpointed (``DataFrame.checkpoint`` to the session's
 checkpoint folder) so lineage stays short and a lost executor recomputes

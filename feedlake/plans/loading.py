@@ -11,7 +11,7 @@ folder.  Writes are single Spark jobs:
 * a merge computes the new table as joins of the current rows and the
   source, writes it to a fresh folder and repoints the table in one step.
 
-No step collects table rows to the driver.
+No step collects table rows to Spark's driver.
 """
 
 from __future__ import annotations

@@ -122,7 +122,7 @@ def latest_per_key(feed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same preparation, used by tests as an oracle.
+# DuckDB SQL stating the same preparation, used by tests to check the Spark plans.
 # ---------------------------------------------------------------------------
 
 _WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)

@@ -1,4 +1,4 @@
-"""Reports over clean transactions agree with their reference SQL, on clean and odd tables."""
+"""Reports over clean transactions agree with their DuckDB SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ REPORTS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
-def test_report_matches_reference_sql(spark, scale, job, sql):
+def test_report_matches_duckdb_sql(spark, scale, job, sql):
     root = table_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -1,4 +1,4 @@
-"""Loads, merges, sinks and triggers agree with reference SQL and are safe to replay."""
+"""Loads, merges, sinks and triggers agree with DuckDB SQL and are safe to replay."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_duckdb_sql(spark, scale, job, sql):
     root = table_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 

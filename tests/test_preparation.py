@@ -1,4 +1,4 @@
-"""Preparation steps agree with reference SQL; edge cases follow Python's built-ins."""
+"""Preparation steps agree with DuckDB SQL; edge cases follow Python's built-ins."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_duckdb_sql(spark, scale, job, sql):
     root = table_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 

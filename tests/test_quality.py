@@ -1,4 +1,4 @@
-"""Feed-quality reports agree with reference SQL or a direct Python count."""
+"""Feed-quality reports agree with DuckDB SQL or a direct Python count."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ REPORTS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
-def test_report_matches_reference_sql(spark, scale, job, sql):
+def test_report_matches_duckdb_sql(spark, scale, job, sql):
     root = table_root(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 
