@@ -372,13 +372,16 @@ def merge_into(
     parts never match, as in SQL ``MERGE``; ``null_safe=True`` lets NULL
     equal NULL instead.  An empty source raises ``ValueError``.
     """
-    if source.isEmpty():
-        raise ValueError("no records to merge")
-    schema = spark.table(table).schema
-    current = spark.table(table)
     rows = dedup.exact(source)
     if order_by:
         rows = dedup.keep_last(rows, keys or [], order_by).drop(*order_by)
+    # The deduplicated source feeds the emptiness check and both joins:
+    # compute it once into the shared checkpoint folder.
+    rows = rows.checkpoint(eager=True)
+    if rows.isEmpty():
+        raise ValueError("no records to merge")
+    schema = spark.table(table).schema
+    current = spark.table(table)
     keys = list(keys) if keys is not None else list(rows.columns)
     if set_columns:
         result = upsert(current, rows, keys, set_columns, schema, null_safe)
