@@ -43,13 +43,15 @@ def read_csv(
     path: str,
     schema: T.StructType,
     options: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header under a declared schema, binding by name.
 
     Every column is read as text, white space kept, then cast to the declared
     type.  A declared column missing from the header raises ``ValueError``;
     extra header columns are ignored.  Empty and quoted-empty fields read as
-    NULL.
+    NULL.  Files are split across tasks; set ``multi_line`` when quoted
+    values may hold line breaks, which makes each file one task.
     """
     header = csv_header(spark, path)
     missing = [f.name for f in schema.fields if f.name not in header]
@@ -62,7 +64,7 @@ def read_csv(
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "FAILFAST")
     )
