@@ -56,12 +56,14 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """PageRank of every vertex on distinct directed edges (src, dst), src != dst.
 
     ``r(v) = (1 - d) / N + d * (sum over u->v of r(u) / out(u) + D / N)``,
     where ``D`` is the rank held by vertices without out-edges; ranks sum to
-    1.  Iterates until the largest change of any rank is below ``tol``.
+    1.  Iterates until no rank changes by more than ``tol`` of its value, so
+    each rank lies within about ``tol * d / (1 - d)`` of the fixed point,
+    relative to itself, however many vertices there are.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -82,7 +84,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling.scalar() / F.lit(n))).alias("rank"),
         )
         new = _cut(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "v").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "v").agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))
+        ).first()[0]
         ranks = new
         if delta is not None and delta < tol:
             break
