@@ -66,10 +66,6 @@ def clean_string(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the text is an integer as Python's ``int()`` reads it."""
-    return clean_string(c).rlike(INTEGER_PATTERN)
-
 
 def integer_from_trimmed(t: Column, type_name: str = "bigint") -> Converted:
     """Integer conversion of already-trimmed text (see :func:`clean_integer`)."""

@@ -132,12 +132,6 @@ def _any_fails(fields: Sequence[Field]) -> Column:
     return cond
 
 
-def converted_value(field: Field) -> Column:
-    """The field's typed value: NULL for NULL, empty or failing text."""
-    raw = F.col(field.source)
-    conv = convert_field(field, raw)
-    return F.when(~_blank(raw) & conv.ok, conv.value).cast(field.spark_type)
-
 
 def field_fails(field: Field) -> Column:
     """True when non-empty text of the field does not convert."""
@@ -194,13 +188,6 @@ def rejects(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) ->
     return _rows_where(s, _any_fails(fields), columns)
 
 
-def lenient_value(field: Field) -> Column:
-    """Cast without trimming text or rounding; text that does not convert is NULL."""
-    raw = F.col(field.source)
-    if field.kind == STRING:
-        return raw.alias(field.target)
-    return _from_trimmed(field, convert.clean_string(raw), rounded=False).value.cast(field.spark_type).alias(field.target)
-
 
 def rename_cast(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Pick, order, rename and type the fields leniently; no row is dropped.

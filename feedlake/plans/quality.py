@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.convert import clean_string
 from feedlake.functions.json_text import json_channel
-from feedlake.operators import dedup
 from feedlake.operators.intervals import MICROS_PER_HOUR, floor_div, micros_between
 from feedlake.operators.shape import field_fails
 from feedlake.plans import transactions as tx
@@ -328,8 +327,3 @@ r AS (SELECT file_id, abs(step - (CAST(floor(date_diff('microsecond', TIMESTAMP
 SELECT file_id, count(*) AS checked, count(*) FILTER (WHERE gap <> 0) AS mismatched, max(gap) AS max_gap
 FROM r GROUP BY file_id HAVING count(*) FILTER (WHERE gap <> 0) > 0
 """
-
-
-def ledger_distinct(ledger: DataFrame) -> DataFrame:
-    """Distinct ledger rows over all columns (NULL equals NULL, NaN equals NaN)."""
-    return dedup.exact(ledger)

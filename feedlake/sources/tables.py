@@ -126,11 +126,6 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(name))
 
 
-def stage_table(spark: SparkSession, name: str, rows: DataFrame, schema: T.StructType, root: str) -> None:
-    """Create ``name`` under ``root`` holding ``rows`` (conformed to ``schema``)."""
-    create_table(spark, name, schema, root)
-    append(spark, name, rows)
-
 
 def write_parquet(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a fresh folder of Parquet files with the given codec; never overwrites."""
