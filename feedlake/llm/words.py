@@ -14,12 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 20
 
-_WORD_BYTE = np.ones(256, bool)
-_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
+#: For words without punctuation: ASCII letters and digits, and all other characters from U+0080 on.
+LETTER_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,17 +113,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Words:
     """Find the words of every text; a NULL text has none."""
     data, bounds = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _WORD_BYTE[data]
-    follows = np.zeros(len(data) + 1, bool)
-    follows[1:] = inside[:-1]
-    follows[bounds] = False
-    start = np.flatnonzero(inside & ~follows)
-    edge = np.flatnonzero(inside[:-1] & ~np.append(follows[1:-1] & inside[1:-1], False)) if len(data) else start
-    return Words(data, bounds, start, edge + 1, np.searchsorted(start, bounds))
+    inside[:-1] = word_bytes[data]
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:] = inside[1:] & inside[:-1]
+    joined[bounds] = False
+    start = np.flatnonzero(inside & ~joined)
+    end = np.flatnonzero(inside[:-1] & ~joined[1:]) + 1
+    return Words(data, bounds, start, end, np.searchsorted(start, bounds))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -136,3 +140,25 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             to = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def word_counts(docs: DataFrame, group: Column, fold_case: bool = True, word_bytes: np.ndarray = WORD_BYTES) -> DataFrame:
+    """How often each word occurs in the texts of each group, as (group, word, n).
+
+    ``word`` is the word's hash as a signed 64-bit integer; ``group`` is a
+    string column.  Repeats are added up before rows are exchanged.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
+            words = split_words(batch.column("text"), word_bytes)
+            hashes = words.hashes(fold_case)
+            groups = batch.column("group").dictionary_encode()
+            codes = pc.fill_null(groups.indices, -1).to_numpy()
+            for code in np.unique(codes):
+                own, n = np.unique(hashes[np.repeat(codes == code, words.counts)], return_counts=True)
+                name = groups.dictionary[int(code)].as_py() if code >= 0 else None
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(own), pa.string()), pa.array(own.view(np.int64)), pa.array(n)], ["group", "word", "n"])
+
+    rows = docs.select(group.cast("string").alias("group"), "text").mapInArrow(run, "group string, word long, n long")
+    return rows.groupBy("group", "word").agg(F.sum("n").alias("n"))
