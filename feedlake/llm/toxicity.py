@@ -24,7 +24,7 @@ from feedlake.llm.words import LETTER_BYTES, split_words, text_slices, word_coun
 #: The prior: so many words as in all labelled texts, and half an occurrence of every word.
 PRIOR_WORDS = 100.0
 PRIOR_EACH = 0.5
-LEAST_Z = 3.5
+LEAST_Z = 4.0
 MOST_WORDS = 1 << 16
 PENALTY = 0.5
 TOXIC_SCORE = 0.7
