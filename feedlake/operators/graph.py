@@ -29,12 +29,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Per vertex: ``component``, the least vertex id of its connected component.
 
-    ``edges`` holds (src, dst); direction is ignored.  Rounds alternate a
+    ``edges`` holds (src, dst); direction is ignored.  A vertex with no edge
+    but to itself is a component of its own.  Rounds alternate a
     minimum over neighbours with pointer jumping (a vertex takes its label's
     label), which converges in far fewer rounds than the graph diameter.
     """
+    edges = _cut(edges.select("src", "dst").distinct())
     e = _cut(undirected(edges))
-    labels = _cut(e.select(F.col("src").alias("v")).distinct().withColumn("c", F.col("v")))
+    labels = _cut(edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("c", F.col("v")))
     for _ in range(max_rounds):
         from_neighbours = e.join(labels.withColumnRenamed("v", "dst"), "dst").select(F.col("src").alias("v"), "c")
         best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))

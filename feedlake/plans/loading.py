@@ -344,14 +344,6 @@ def upsert(
     return shape.conform(updated, schema).unionByName(shape.conform(inserted, schema))
 
 
-def insert_missing_keys(
-    target: DataFrame, source: DataFrame, keys: list[str], schema: T.StructType, null_safe: bool = False
-) -> DataFrame:
-    """Target unchanged plus source rows whose key equals no target key."""
-    inserted = _missing_keys(source, target, keys, null_safe)
-    return shape.conform(target, schema).unionByName(shape.conform(inserted, schema))
-
-
 def merge_into(
     spark: SparkSession,
     table: str,
@@ -361,33 +353,36 @@ def merge_into(
     order_by: list[str] | None = None,
     null_safe: bool = False,
 ) -> None:
-    """Merge ``source`` into ``table`` and replace the table in one commit.
+    """Merge ``source`` into ``table`` in one commit.
 
-    With ``set_columns`` matched rows are updated (upsert); without, only
-    rows with new keys are inserted.  ``keys=None`` uses every source
+    With ``set_columns`` matched rows are updated (upsert) and the table is
+    replaced; without, rows with new keys are appended and the table's files
+    stay as they are.  ``keys=None`` uses every source
     column as the key.  The source is deduplicated first: exact copies, then,
     when ``order_by`` names source columns, the last row per key by that
-    order (those columns are not stored).  Without ``order_by`` the source
-    must already hold one row per key.  Keys compare with ``=`` so NULL key
+    order (those columns are not stored).  Without ``order_by``, a key that
+    the source repeats raises ``ValueError``.  Keys compare with ``=`` so NULL key
     parts never match, as in SQL ``MERGE``; ``null_safe=True`` lets NULL
     equal NULL instead.  An empty source raises ``ValueError``.
     """
     rows = dedup.exact(source)
+    names = list(keys) if keys is not None else [c for c in source.columns if c not in (order_by or [])]
     if order_by:
-        rows = dedup.keep_last(rows, keys or [], order_by).drop(*order_by)
+        rows = dedup.keep_last(rows, names, order_by).drop(*order_by)
     # The deduplicated source feeds the emptiness check and both joins:
     # compute it once into the shared checkpoint folder.
     rows = rows.checkpoint(eager=True)
     if rows.isEmpty():
         raise ValueError("no records to merge")
-    schema = spark.table(table).schema
+    if keys is not None and not order_by:
+        complete = rows if null_safe else rows.dropna(subset=names)
+        if not complete.groupBy(*names).count().filter("count > 1").isEmpty():
+            raise ValueError("the source repeats a key; name the columns that order its rows")
     current = spark.table(table)
-    keys = list(keys) if keys is not None else list(rows.columns)
     if set_columns:
-        result = upsert(current, rows, keys, set_columns, schema, null_safe)
+        tables.replace(spark, table, upsert(current, rows, names, set_columns, current.schema, null_safe))
     else:
-        result = insert_missing_keys(current, rows, keys, schema, null_safe)
-    tables.replace(spark, table, result)
+        tables.append(spark, table, _missing_keys(rows, current, names, null_safe))
 
 
 def transactions_merge_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, table_root
+from table_helpers import assert_same_rows, duck, table_root
 
 from feedlake.plans import analytics as a
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import pytest
-from conftest import table_root
 from pyspark.sql import functions as F
+from table_helpers import table_root
 
+from feedlake.operators import graph
 from feedlake.plans import graphs
 from feedlake.plans import transactions as tx
 from feedlake.sources.files import read_table
@@ -39,7 +40,7 @@ def test_components_match_union_find(clean):
             ra, rb = find(a), find(b)
             if ra != rb:
                 parent[max(ra, rb)] = min(ra, rb)
-    vertices = {v for a, b in edges if a != b for v in (a, b)}
+    vertices = {v for edge in edges for v in edge}
     groups = defaultdict(list)
     for v in vertices:
         groups[find(v)].append(v)
@@ -111,3 +112,8 @@ def test_communities_cover_transfer_accounts(clean):
         sizes[r.community_id] += 1
     assert all(r.community_size == sizes[r.community_id] for r in got)
     assert all(r.community_id in accounts for r in got)
+
+
+def test_account_linked_only_with_itself_is_a_component(spark):
+    edges = spark.createDataFrame([("a", "a"), ("b", "c")], "src string, dst string")
+    assert {tuple(r) for r in graph.connected_components(edges).select("v", "component").collect()} == {("a", "a"), ("b", "b"), ("c", "b")}

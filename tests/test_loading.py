@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck, rows_of_spark, same_multiset, table_root
 from pyspark.sql import functions as F
+from table_helpers import assert_same_rows, duck, rows_of_spark, same_multiset, table_root
 
 from feedlake.operators import intervals
 from feedlake.plans import loading as ld
@@ -201,3 +201,24 @@ def test_namespaces_list_and_drop(spark):
     assert namespace in tables.list_namespaces(spark)
     tables.drop_namespace(spark, namespace, cascade=True)
     assert namespace not in tables.list_namespaces(spark)
+
+
+def test_merge_orders_rows_without_keys_and_appends_only(spark):
+    namespace, folder = ld.new_warehouse(spark)
+    name = f"{namespace}.appended"
+    source = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (2, "b", 3)], "k int, status string, seq int")
+    tables.create_table(spark, name, source.drop("seq").schema, folder)
+    ld.merge_into(spark, name, source, order_by=["seq"])
+    files = set(spark.table(name).inputFiles())
+    ld.merge_into(spark, name, spark.createDataFrame([(2, "b"), (3, "c")], "k int, status string"))
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert files < set(spark.table(name).inputFiles())
+
+
+def test_merge_refuses_repeated_source_keys(spark):
+    namespace, folder = ld.new_warehouse(spark)
+    name = f"{namespace}.keyed"
+    source = spark.createDataFrame([(1, "a"), (1, "b")], "k int, status string")
+    tables.create_table(spark, name, source.schema, folder)
+    with pytest.raises(ValueError, match="repeats a key"):
+        ld.merge_into(spark, name, source, ["k"], ["status"])

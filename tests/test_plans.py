@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from conftest import table_root
+from table_helpers import table_root
 from pyspark.sql import functions as F
 
 from feedlake.operators.intervals import ntz

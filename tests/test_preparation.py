@@ -6,7 +6,7 @@ import json
 import math
 
 import pytest
-from conftest import assert_same_rows, duck, table_root
+from table_helpers import assert_same_rows, duck, table_root
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ import json
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows, duck, table_root
+from table_helpers import assert_same_rows, duck, table_root
 
 from feedlake.plans import quality as q
 from feedlake.plans import transactions as tx
