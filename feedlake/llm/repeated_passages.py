@@ -31,8 +31,8 @@ from feedlake.llm.storage import stored
 from feedlake.llm.words import Words, range_hashes, split_words, text_slices
 
 SHARD_DOCUMENTS = 4096
-#: Phrases of one automaton; each of their distinct words needs a character of its own.
-AUTOMATON_PHRASES = 1 << 15
+#: Phrases of one automaton; three characters of seven bits can name all their words.
+AUTOMATON_PHRASES = 1 << 16
 
 
 def picked_phrases(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,21 +75,23 @@ def _recurring(counts: DataFrame) -> DataFrame:
 def _located(hashes: np.ndarray, phrases: np.ndarray, size: int) -> np.ndarray:
     """First words of all occurrences of phrases, which are given by the place of one occurrence each.
 
-    An automaton reads the documents as text in which each word is one character.
+    An automaton reads the documents as text in which each word has three
+    characters, so that no state has more than 128 ways on.  The first
+    character of a word is never a later one of another.
     """
     found = [np.empty(0, np.int64)]
     for block in range(0, len(phrases), AUTOMATON_PHRASES):
         own = phrases[block : block + AUTOMATON_PHRASES]
         known = np.unique(hashes[own[:, None] + np.arange(size)])
         place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        code = np.where(known[place] == hashes, place + 2, 1).astype("<u4")
-        code[code >= 0xD800] += 0x800
-        text = code.tobytes().decode("utf-32-le")
+        code = np.where(known[place] == hashes, place + 1, 0)
+        letters = np.stack([0x80 + (code >> 14), (code >> 7) & 127, code & 127], axis=1)
+        text = letters.astype("<u4").tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for at in own.tolist():
-            automaton.add_word(text[at : at + size])
+            automaton.add_word(text[3 * at : 3 * (at + size)])
         automaton.make_automaton()
-        found.append(np.array([end for end, _ in automaton.iter(text)], np.int64) - size + 1)
+        found.append(np.array([end for end, _ in automaton.iter(text)], np.int64) // 3 - size + 1)
     return np.unique(np.concatenate(found))
 
 
