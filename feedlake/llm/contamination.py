@@ -32,13 +32,15 @@ LEAST_COSINE = 0.35
 LEAST_SHARE = 0.6
 LEAST_ANSWER_SHARE = 0.5
 ANSWER_PART = 4
+#: Passages compared with the items at a time; bounds memory within a very long text.
+PASSAGE_BLOCK = 4096
 
 
 class Item(NamedTuple):
     """A benchmark item: its id and the hashes of its words."""
 
     item_id: int
-    words: np.ndarray
+    words: list[int]
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -114,14 +116,14 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
     return (weights[:, None] * (span @ turn)).astype(np.float32)
 
 
-def common_length(a: np.ndarray, b: np.ndarray) -> int:
+def common_length(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, with one bit for each element of ``a``."""
     places: dict[int, int] = {}
-    for i, x in enumerate(a.tolist()):
+    for i, x in enumerate(a):
         places[x] = places.get(x, 0) | 1 << i
     every = (1 << len(a)) - 1
     free = every
-    for x in b.tolist():
+    for x in b:
         if hit := free & places.get(x, 0):
             free = (free + hit | free - hit) & every
     return len(a) - free.bit_count()
@@ -131,11 +133,24 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9).astype(np.float32)
 
 
+def _half_sums(space: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of the words' points in each half passage; halves have at most STRIDE words and cover all words."""
+    padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])
+    ends = np.append(starts[1:], len(features))
+    out = np.empty((len(starts), space.shape[1]), space.dtype)
+    for at in range(0, len(starts), PASSAGE_BLOCK):
+        word = starts[at : at + PASSAGE_BLOCK, None] + np.arange(STRIDE)
+        inside = word < ends[at : at + PASSAGE_BLOCK, None]
+        points = np.where(inside, features[np.where(inside, word, 0)], len(space))
+        out[at : at + PASSAGE_BLOCK] = sum(padded[points[:, i]] for i in range(STRIDE))
+    return out
+
+
 def _items(benchmark: DataFrame) -> list[Item]:
     table = benchmark.select("item_id", "text").toArrow()
     words = split_words(table.column("text").combine_chunks())
     hashes = words.hashes(fold_case=True)
-    found = [Item(i, hashes[a:b]) for i, a, b in zip(table.column("item_id").to_pylist(), words.first, words.first[1:])]
+    found = [Item(i, hashes[a:b].tolist()) for i, a, b in zip(table.column("item_id").to_pylist(), words.first, words.first[1:])]
     return [x for x in found if len(x.words) and x.item_id is not None]
 
 
@@ -161,7 +176,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Leaks of one block of items in all documents, with a row for each passage that shows one."""
-    points = _unit(np.stack([space[_features(x.words)].sum(axis=0) for x in items])) if items else np.zeros((0, RANK), np.float32)
+    points = _unit(np.stack([space[_features(np.array(x.words, np.uint64))].sum(axis=0) for x in items])) if items else np.zeros((0, RANK), np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((items, points, space, weights**2))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,21 +189,25 @@ def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np
                 # Passages overlap by half, so each half is summed up once.
                 halves = np.unique(np.concatenate([start, np.minimum(start + STRIDE, end - 1)]))
                 features = _features(hashes)
-                sums, sizes = np.add.reduceat(space[features], halves, axis=0), np.add.reduceat(squares[features], halves)
+                sums, sizes = _half_sums(space, features, halves), np.add.reduceat(squares[features], halves)
                 at, second = np.searchsorted(halves, start), np.searchsorted(halves, np.minimum(start + STRIDE, end - 1))
                 full = second != at
                 # Lengths are those before the projection, so what lies outside the latent space counts as unlike.
                 length = np.sqrt(sizes[at] + np.where(full, sizes[second], 0) + 1e-9)
-                near = (sums[at] + np.where(full[:, None], sums[second], 0)) @ points.T / length[:, None]
-                for passage, i in zip(*np.nonzero(near >= LEAST_COSINE)):
-                    item, row = items[i].words, int(np.searchsorted(words.first, start[passage], side="right")) - 1
-                    around = hashes[max(words.first[row], start[passage] - len(item)) : min(words.first[row + 1], end[passage] + len(item))]
-                    if np.isin(item, around).mean() < LEAST_SHARE:
-                        continue
-                    answer = item[-max(1, len(item) // ANSWER_PART) :]
-                    share, last = common_length(item, around) / len(item), common_length(answer, around) / len(answer)
-                    if share >= LEAST_SHARE and last >= LEAST_ANSWER_SHARE:
-                        rows.append((row, items[i].item_id, float(near[passage, i]), share, last))
+                for low in range(0, len(start), PASSAGE_BLOCK):
+                    part = slice(low, low + PASSAGE_BLOCK)
+                    near = (sums[at[part]] + sums[second[part]] * full[part, None]) @ points.T / length[part, None]
+                    for passage, i in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE))):
+                        item, first, last = items[i].words, start[low + passage], end[low + passage]
+                        row = int(np.searchsorted(words.first, first, side="right")) - 1
+                        around = hashes[max(words.first[row], first - len(item)) : min(words.first[row + 1], last + len(item))].tolist()
+                        present = set(around)
+                        if sum(x in present for x in item) < LEAST_SHARE * len(item):
+                            continue
+                        answer = item[-max(1, len(item) // ANSWER_PART) :]
+                        share, answered = common_length(item, around) / len(item), common_length(answer, around) / len(answer)
+                        if share >= LEAST_SHARE and answered >= LEAST_ANSWER_SHARE:
+                            rows.append((row, items[i].item_id, float(near[passage, i]), share, answered))
             row, item_id, cosine, share, last = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item_id, pa.int64()), pa.array(cosine, pa.float64()), pa.array(share, pa.float64()), pa.array(last, pa.float64())],
