@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -231,19 +232,22 @@ class RecentIds(dict):
             self.update(zip(new, self.encode(new)))
 
 
-class TextEncoder:
-    """Encodes whole texts, remembering the ids of recent words.
+def piece_text(piece: str) -> str:
+    """The characters that a piece of ``TextEncoder`` stands for."""
+    return piece[:-1] if piece.endswith(HEAD) else " " + piece
 
-    ``encode_words`` turns new words, as the split pattern cuts them, into
-    ids.  A space before a visible character always opens a new word, so
-    texts are first cut there, which is fast, and the pattern only sees
-    pieces that are not yet known.  Special tokens are cut out before and
-    have fixed ids.
+
+class TextEncoder(ABC):
+    """Encodes whole texts, remembering the ids of recent pieces.
+
+    A space before a visible character always opens a new word, so texts are
+    first cut there, which is fast, and ``encode_pieces`` only sees pieces
+    that are not yet known.  Special tokens are cut out before and have fixed
+    ids.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int]):
-        self.words = RecentIds(encode_words)
-        self.pieces = RecentIds(self._encode_pieces)
+    def __init__(self, special: dict[str, int]):
+        self.pieces = RecentIds(self.encode_pieces)
         self.special = {k: np.array([v], "<u4").tobytes() for k, v in special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
@@ -254,11 +258,9 @@ class TextEncoder:
         pieces[0] += HEAD
         return pieces
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split = [PRETOKEN.findall(piece[:-1] if piece.endswith(HEAD) else " " + piece) for piece in pieces]
-        self.words.learn({w for words in split for w in words})
-        known = self.words.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+    @abstractmethod
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian 32-bit integers."""
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -272,10 +274,24 @@ class TextEncoder:
         return [b"".join([self.special[run] if isinstance(run, str) else b"".join(map(known, run)) for run in own]) for own in runs]
 
 
+class WordEncoder(TextEncoder):
+    """Cuts pieces into words by the split pattern and encodes each recent word once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.words = RecentIds(vocabulary.encode_words)
+        super().__init__(vocabulary.special)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        split = [PRETOKEN.findall(piece_text(piece)) for piece in pieces]
+        self.words.learn({w for words in split for w in words})
+        known = self.words.__getitem__
+        return [b"".join(map(known, words)) for words in split]
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> tuple[Vocabulary, TextEncoder]:
     vocabulary = Vocabulary(tokenizer)
-    return vocabulary, TextEncoder(vocabulary.encode_words, vocabulary.special)
+    return vocabulary, WordEncoder(vocabulary)
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.llm.bpe import TextEncoder, byte_symbols, read_tokenizer
+from feedlake.llm.bpe import TextEncoder, piece_text, read_tokenizer
 from feedlake.llm.storage import shared_path
 from feedlake.llm.words import text_slices
 
@@ -37,17 +37,23 @@ WRITER_OPTIONS = {
 }
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> TextEncoder:
-    """Encodes texts with the tokenizers library, which sees each recent word once."""
-    loaded = Tokenizer.from_str(tokenizer)
-    model = loaded.model
-    symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
+class LibraryEncoder(TextEncoder):
+    """Encodes texts with the tokenizers library, which sees each recent piece of text once."""
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [np.array([t.id for t in model.tokenize(w.encode().decode("latin-1").translate(symbols))], "<u4").tobytes() for w in words]
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        super().__init__({t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()})
 
-    return TextEncoder(encode, {t.content: i for i, t in loaded.get_added_tokens_decoder().items()})
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode([piece_text(p) for p in pieces], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        bounds = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+_encoder = lru_cache(maxsize=1)(LibraryEncoder)
 
 
 def write(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -80,13 +86,14 @@ def read(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     """doc_id, start (the number of ids in all documents before it) and ``columns`` of written documents.
 
     Only the wanted columns are read.  The starts of parts come from a table
-    with a row for each file.
+    with a row for each file, which is small enough to broadcast however many
+    documents there are.
     """
     files = spark.read.parquet(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    return files.join(starts, "part").select("doc_id", (F.col("first") + F.col("place")).alias("start"), *columns)
+    return files.join(F.broadcast(starts), "part").select("doc_id", (F.col("first") + F.col("place")).alias("start"), *columns)
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
