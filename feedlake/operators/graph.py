@@ -11,6 +11,8 @@ one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,19 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per vertex: ``component``, the least vertex id of its connected component.
 
     ``edges`` holds (src, dst); direction is ignored.  A vertex with no edge
     but to itself is a component of its own.  Rounds alternate a
     minimum over neighbours with pointer jumping (a vertex takes its label's
     label), which converges in far fewer rounds than the graph diameter.
+    Labels only fall, so the rounds end.
     """
     edges = _cut(edges.select("src", "dst").distinct())
     e = _cut(undirected(edges))
     labels = _cut(edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("c", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = e.join(labels.withColumnRenamed("v", "dst"), "dst").select(F.col("src").alias("v"), "c")
         best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))
         pointer = best.select(F.col("v").alias("_pv"), F.col("c").alias("_pc"))
@@ -49,7 +52,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("c", "component")
-    raise RuntimeError("connected components did not converge")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -58,14 +60,15 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank of every vertex on distinct directed edges (src, dst), src != dst.
 
     ``r(v) = (1 - d) / N + d * (sum over u->v of r(u) / out(u) + D / N)``,
     where ``D`` is the rank held by vertices without out-edges; ranks sum to
     1.  Iterates until no rank changes by more than ``tol`` of its value, so
     each rank lies within about ``tol * d / (1 - d)`` of the fixed point,
-    relative to itself, however many vertices there are.
+    relative to itself, however many vertices there are.  Each round shrinks
+    the error by ``damping``, so the rounds end.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -74,9 +77,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(None).cast("double"))
-    has_out = out.select(F.col("src").alias("v"))
+    has_out = _cut(weighted.select(F.col("src").alias("v")).distinct())
     ranks = _cut(vertices.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    while True:
         spread = weighted.join(ranks.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_w")).alias("_in")
         )
@@ -90,9 +93,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))
         ).first()[0]
         ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks
 
 
 def hops_from(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
@@ -115,22 +117,26 @@ def hops_from(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     return reached
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by label propagation: each vertex takes its neighbours' most common label.
 
     Edges (src, dst, weight) are undirected; ties go to the least label.
     Output: ``v`` and ``community``.
+
+    In each round a different half of the vertices may change, picked by a
+    hash.  If all changed at once, neighbours could swap labels for ever.  A
+    vertex that changes alone adds to the weight within communities, or
+    lowers its label at the same weight, so the rounds end.
     """
     e = edges.select("src", "dst", "weight")
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     both = _cut(both.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     labels = _cut(both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(rounds):
+    for turn in count():
         votes = both.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy("src", "label").agg(F.sum("weight").alias("_votes"))
-        pick = votes.groupBy("src").agg(F.min(F.struct((-F.col("_votes")).alias("_neg"), F.col("label"))).alias("_p"))
-        new = _cut(pick.select(F.col("src").alias("v"), F.col("_p.label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "community")
+        pick = votes.groupBy(F.col("src").alias("v")).agg(F.min(F.struct((-F.col("_votes")).alias("_neg"), F.col("label"))).alias("_p"))
+        wished = _cut(pick.join(labels, "v").select("v", "label", F.col("_p.label").alias("_wish")))
+        if wished.filter("_wish != label").isEmpty():
+            return labels.withColumnRenamed("label", "community")
+        may_change = F.pmod(F.xxhash64("v", F.lit(turn)), F.lit(2)) == 0
+        labels = wished.select("v", F.when(may_change, F.col("_wish")).otherwise(F.col("label")).alias("label"))

@@ -54,7 +54,11 @@ def record_bytes(df: DataFrame) -> Column:
 
 
 def batch_plan(rows: Column, width: Column) -> tuple[Column, Column]:
-    """Rows per batch and number of batches from a row count and mean width."""
+    """Rows per batch and number of batches from a row count and mean width.
+
+    Rows narrower than a byte fill the largest batch, like rows of one byte.
+    """
+    width = F.when(width < 1, F.lit(1.0)).otherwise(width)
     per_batch = F.least(
         F.greatest(F.floor(F.lit(TARGET_BATCH_BYTES) / width), F.lit(MIN_BATCH_ROWS)),
         F.lit(MAX_BATCH_ROWS),

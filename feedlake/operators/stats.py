@@ -83,7 +83,9 @@ def exact_percentiles(
     for i, (name, (pos, k, _)) in enumerate(zip(names, wanted)):
         frac = pos - k
         lo, hi = F.col(f"_a{i}"), F.col(f"_b{i}")
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
+        # Between infinity and a number lies infinity; their difference would give NaN.
+        settled = (frac == 0) | (lo == hi) | ((lo == F.lit(float("-inf"))) & (hi < F.lit(float("inf"))))
+        out.append(F.when(settled, lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return per_group.select(*out)
 
 

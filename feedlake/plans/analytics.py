@@ -33,7 +33,7 @@ def clean_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def step_day(step: str = "step"):
     """The calendar day of an hourly step (1 is the first hour of the month)."""
-    return F.date_add(F.lit(MONTH_START).cast("date"), F.floor((F.col(step) - 1) / 24).cast("int"))
+    return F.date_add(F.lit(MONTH_START).cast("date"), F.floor((F.col(step).cast("bigint") - 1) / 24).cast("int"))
 
 
 _DAY_SQL = "(DATE '2024-03-01' + CAST(floor((step - 1) / 24) AS INTEGER))"
@@ -109,7 +109,7 @@ def rolling_origin_spend(clean: DataFrame, steps: int = 24) -> DataFrame:
     per_step = rows.groupBy("origin_id", "step").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("_s")
     )
-    trailing = Window.partitionBy("origin_id").orderBy("step").rangeBetween(-(steps - 1), 0)
+    trailing = Window.partitionBy("origin_id").orderBy(F.col("step").cast("bigint")).rangeBetween(-(steps - 1), 0)
     rolled = per_step.select(
         "origin_id",
         "step",
@@ -177,11 +177,11 @@ def transfer_cashouts(clean: DataFrame, within_steps: int = 2) -> DataFrame:
         F.col("step").alias("transfer_step"),
         F.col("amount"),
         F.col("fraud").alias("_t_fraud"),
-        F.explode(F.sequence(F.col("step"), F.col("step") + within_steps)).alias("cashout_step"),
+        F.explode(F.sequence(F.col("step").cast("bigint"), F.col("step").cast("bigint") + within_steps)).alias("cashout_step"),
     )
     c = cashouts.select(
         F.col("origin_id").alias("mule_id"),
-        F.col("step").alias("cashout_step"),
+        F.col("step").cast("bigint").alias("cashout_step"),
         F.col("amount"),
         F.col("destination_id").alias("cashout_destination"),
         F.col("fraud").alias("_c_fraud"),
@@ -191,7 +191,7 @@ def transfer_cashouts(clean: DataFrame, within_steps: int = 2) -> DataFrame:
         "mule_id",
         "transfer_origin",
         "transfer_step",
-        "cashout_step",
+        F.col("cashout_step").cast("int").alias("cashout_step"),
         "amount",
         "cashout_destination",
         (F.coalesce(F.col("_t_fraud"), F.lit(False)) & F.coalesce(F.col("_c_fraud"), F.lit(False))).alias("both_fraud"),
@@ -278,7 +278,7 @@ def activity_sessions(clean: DataFrame, max_gap: int = 3) -> DataFrame:
     )
     by_step = Window.partitionBy("origin_id").orderBy("step")
     starts = per_step.withColumn(
-        "_new", F.when(F.lag("step").over(by_step).isNull() | (F.col("step") - F.lag("step").over(by_step) > max_gap), 1).otherwise(0)
+        "_new", F.when(F.lag("step").over(by_step).isNull() | (F.col("step").cast("bigint") - F.lag("step").over(by_step) > max_gap), 1).otherwise(0)
     )
     numbered = starts.withColumn(
         "session_no", F.sum("_new").over(by_step.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")

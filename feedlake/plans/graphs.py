@@ -54,13 +54,13 @@ def fraud_reachability_hops(spark: SparkSession, root: str) -> DataFrame:
     return fraud_hops(clean_feed(spark, root))
 
 
-def transfer_communities(clean: DataFrame, rounds: int = 10) -> DataFrame:
+def transfer_communities(clean: DataFrame) -> DataFrame:
     """Communities of accounts that transfer mostly among themselves, with their sizes.
 
     Edge weight is the number of distinct transfers between two accounts.
     """
     edges = _edges(clean, ["TRANSFER"]).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-    labels = graph.label_propagation(edges, rounds)
+    labels = graph.label_propagation(edges)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).cast("bigint").alias("community_size"))
     return labels.join(sizes, "community").select(F.col("v").alias("account_id"), "community", "community_size").withColumnRenamed(
         "community", "community_id"

@@ -5,9 +5,9 @@ folder.  Writes are single Spark jobs:
 
 * an append is one ``insertInto`` job (the file committer publishes all of
   its files or none);
-* an interval load overwrites only the interval partitions it produces
-  (``partitionOverwriteMode=dynamic``), so rerunning a range replaces those
-  intervals and nothing else;
+* an interval load overwrites the interval partitions it has rows for
+  (``partitionOverwriteMode=dynamic``) and drops those it has none for, so
+  rerunning a range replaces its intervals and nothing else;
 * a merge computes the new table as joins of the current rows and the
   source, writes it to a fresh folder and repoints the table in one step.
 
@@ -173,8 +173,8 @@ def load_range(
     """Load ``[fetch_start, fetch_end)`` by event time in intervals anchored at the start.
 
     Each row's interval is computed arithmetically (no join); repeats are
-    removed per interval; the table is partitioned by interval and only the
-    intervals that get rows are overwritten, so a rerun replaces them.
+    removed per interval; the table is partitioned by interval, and a rerun
+    replaces the range's intervals, also those that get no rows any more.
     The range filter is pushed into the scan.
     """
     if step <= timedelta(0):
@@ -184,7 +184,9 @@ def load_range(
     in_range = feed.filter((F.col("event_ts") >= ntz(fetch_start)) & (F.col("event_ts") < ntz(fetch_end)))
     first, last = _interval_of("event_ts", fetch_start, fetch_end, step)
     placed = in_range.withColumn("interval_start", first).withColumn("interval_end", last)
-    _write_intervals(spark, placed, table, folder)
+    whole = spark.range(1).select(ntz(fetch_start).alias("start"), ntz(fetch_end).alias("end"))
+    wanted = intervals.split_ranges(whole, "start", "end", int(step / timedelta(microseconds=1)))
+    _write_intervals(spark, placed, wanted, table, folder)
 
 
 def load_intervals(spark: SparkSession, feed: DataFrame, plan: DataFrame, table: str, folder: str) -> None:
@@ -195,10 +197,18 @@ def load_intervals(spark: SparkSession, feed: DataFrame, plan: DataFrame, table:
     """
     wanted = plan.select(*INTERVAL_COLUMNS).distinct()
     placed = intervals.join_intervals(feed, "event_ts", wanted)
-    _write_intervals(spark, placed, table, folder)
+    _write_intervals(spark, placed, wanted, table, folder)
 
 
-def _write_intervals(spark: SparkSession, placed: DataFrame, table: str, folder: str) -> None:
+def _stored_intervals(spark: SparkSession, table: str, wanted: DataFrame) -> set[tuple]:
+    """Start, end and first file of each of the ``wanted`` intervals that ``table`` holds."""
+    files = spark.table(table).select(*INTERVAL_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    first = files.groupBy(*INTERVAL_COLUMNS).agg(F.min("file").alias("file"))
+    return {tuple(r) for r in first.join(wanted, INTERVAL_COLUMNS, "left_semi").collect()}
+
+
+def _write_intervals(spark: SparkSession, placed: DataFrame, wanted: DataFrame, table: str, folder: str) -> None:
+    """Replace the ``wanted`` intervals of the table and its rejects by the rows of ``placed``."""
     ensure_table(spark, table, folder, INTERVAL_TABLE_SCHEMA, tuple(INTERVAL_COLUMNS))
     quarantine = f"{table}_rejects"
     ensure_table(spark, quarantine, folder, INTERVAL_REJECT_SCHEMA, tuple(INTERVAL_COLUMNS))
@@ -206,7 +216,11 @@ def _write_intervals(spark: SparkSession, placed: DataFrame, table: str, folder:
     rejected = shape.rejects(placed, tx.TRANSACTION_FIELDS, [*INTERVAL_COLUMNS, *tx.LINE_ID])
     for name, df in ((table, rows), (quarantine, rejected)):
         grouped = shape.conform(df, spark.table(name).schema).hint("rebalance", *INTERVAL_COLUMNS)
+        before = _stored_intervals(spark, name, wanted)
         overwrite_partitions(spark, name, grouped)
+        # An interval that still has its old files got no rows.
+        for start, end, _ in before & _stored_intervals(spark, name, wanted):
+            spark.sql(f"ALTER TABLE {tables.quote(name)} DROP IF EXISTS PARTITION (interval_start = '{start}', interval_end = '{end}')")
 
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame) -> None:

@@ -17,20 +17,10 @@ from pyspark.sql import types as T
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``.
 
-    The scan is spread over the cluster when it yields fewer splits than
-    ``spark.default.parallelism`` (a table written as one large row group
-    would otherwise put all per-row work on one core).  A large table
-    already has more splits than cores, so nothing is added there.
+    A row group is read by one task, so large tables should be written with
+    many.
     """
-    return spread(spark, spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores if it has fewer partitions than cores."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -6,6 +6,8 @@ import pytest
 from table_helpers import assert_same_rows, duck, table_root
 
 from feedlake.plans import analytics as a
+from feedlake.plans import transactions as tx
+from feedlake.sources.files import read_table
 
 REPORTS = [
     (a.top_destinations_by_amount, a.TOP_DESTINATIONS_BY_AMOUNT_SQL),
@@ -67,3 +69,17 @@ def test_approximate_reports_stay_within_bounds(spark, scale):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks, (r.type, q)
             assert min(abs(rank - p * n) for rank in ranks) <= 0.01 * n + 1, (r.type, p)
+
+
+def test_reports_take_steps_at_both_ends_of_their_range(spark):
+    first, last = -(2**31), 2**31 - 1
+    schema = tx.clean(read_table(spark, table_root("odd"), "txn_feed")).schema
+    values = [(first, "TRANSFER", "C1", "C2"), (last, "TRANSFER", "C1", "C2"), (last, "CASH_OUT", "C2", "M1"), (5, "PAYMENT", "C1", "M1")]
+    rows = [{"step": s, "type": t, "origin_id": o, "destination_id": d, "amount": float("inf"), "fraud": False} for s, t, o, d in values]
+    clean = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    pairs = a.transfer_cashouts(clean).collect()
+    assert [(r.transfer_step, r.cashout_step) for r in pairs] == [(last, last)]
+    assert a.activity_sessions(clean).count() == 4
+    # Some of these days lie beyond what Python's dates can hold, so they stay in Spark.
+    for report in (a.daily_summary, a.rolling_origin_spend, a.fan_in, a.merchant_intake, a.amount_percentiles, a.amount_outliers, a.type_pivot, a.approx_distinct_daily):
+        report(clean).write.format("noop").mode("overwrite").save()

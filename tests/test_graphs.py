@@ -117,3 +117,20 @@ def test_communities_cover_transfer_accounts(clean):
 def test_account_linked_only_with_itself_is_a_component(spark):
     edges = spark.createDataFrame([("a", "a"), ("b", "c")], "src string, dst string")
     assert {tuple(r) for r in graph.connected_components(edges).select("v", "component").collect()} == {("a", "a"), ("b", "b"), ("c", "b")}
+
+
+@pytest.mark.parametrize(
+    "edges,communities",
+    [
+        ([("b", "a", 1)], [{"a", "b"}]),
+        ([("hub", x, 2) for x in "acxz"], [{"hub", *"acxz"}]),
+        ([("a", "b", 9), ("b", "c", 9), ("c", "a", 9), ("c", "x", 1), ("x", "y", 9), ("y", "z", 9), ("z", "x", 9)], [set("abc"), set("xyz")]),
+    ],
+    ids=["pair", "star", "two rings"],
+)
+def test_partners_share_a_community(spark, edges, communities):
+    rows = graph.label_propagation(spark.createDataFrame(edges, "src string, dst string, weight long")).collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r["community"], set()).add(r["v"])
+    assert sorted(found.values(), key=min) == communities

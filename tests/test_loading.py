@@ -107,6 +107,23 @@ def test_interval_load_rerun_replaces_intervals(spark, sf001):
     assert n_intervals <= 12
 
 
+def test_interval_rerun_clears_intervals_that_become_empty(spark, sf001):
+    namespace, folder = ld.new_warehouse(spark)
+    table = f"{namespace}.by_interval"
+    feed = read_table(spark, sf001, "txn_feed")
+    start, noon, end = datetime(2024, 3, 1), datetime(2024, 3, 1, 12), datetime(2024, 3, 2)
+    ld.load_range(spark, feed, table, folder, start, end)
+    later = ld.ntz(noon) <= F.col("interval_start")
+    kept = spark.table(table).filter(later).count()
+    assert 0 < kept < spark.table(table).count()
+    lines = feed.filter(F.col("event_ts") < ld.ntz(noon)).count()
+    ld.load_range(spark, feed.withColumn("amount", F.lit("n/a")), table, folder, start, noon)
+    assert spark.table(table).filter(~later).isEmpty() and spark.table(table).count() == kept
+    assert 0 < spark.table(f"{table}_rejects").filter(~later).count() <= lines
+    ld.load_range(spark, feed, table, folder, start, noon)
+    assert not spark.table(table).filter(~later).isEmpty()
+
+
 def test_load_report_counts(spark, sf001):
     namespace, folder = ld.new_warehouse(spark)
     feed = read_table(spark, sf001, "txn_feed")

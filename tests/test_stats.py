@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from feedlake.operators import stats
+from feedlake.operators.profile import load_profile
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -24,3 +25,16 @@ def test_exact_percentiles_match_numpy(spark):
         assert got[g].n == len(values)
         for p, name in zip(probs, ["p0", "p50", "p90", "p99", "p100"]):
             assert got[g][name] == pytest.approx(float(np.percentile(values, p * 100)), rel=1e-12, abs=1e-9), (g, p)
+
+
+def test_percentiles_next_to_infinite_values(spark):
+    inf = float("inf")
+    rows = [("high", 1.0), ("high", inf), ("low", -inf), ("low", 1.0), ("same", inf), ("same", inf)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.p50 for r in stats.exact_percentiles(df, ["g"], "x", [0.5], ["p50"]).collect()}
+    assert got == {"high": inf, "low": -inf, "same": inf}
+
+
+def test_batches_of_rows_without_any_value(spark):
+    row = load_profile(spark.createDataFrame([(None,), (None,)], "x string")).first()
+    assert (row.rows, row.record_bytes, row.batch_rows, row.batches) == (2, 0.0, 200_000, 1)
