@@ -53,7 +53,9 @@ class LibraryEncoder(TextEncoder):
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-_encoder = lru_cache(maxsize=1)(LibraryEncoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> LibraryEncoder:
+    return LibraryEncoder(tokenizer)
 
 
 def write(docs: DataFrame, tokenizer: str, path: str) -> None:
