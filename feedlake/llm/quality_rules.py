@@ -70,7 +70,8 @@ def references(docs: DataFrame) -> Reference:
     counts = word_counts(known, F.col("lang"), word_bytes=LETTER_BYTES)
     total = counts.groupBy("group").agg(F.sum("n").alias("all"))
     # A word with a share of 1/2000 at least: there are 2000 such words in a language at most.
-    common = counts.join(total, "group").filter("2000 * n >= all").withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("n"), "word")))
+    # The totals have a row for each language, so that words are filtered where they lie, before they are ranked.
+    common = counts.join(F.broadcast(total), "group").filter("2000 * n >= all").withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("n"), "word")))
     top = common.filter(F.col("place") <= COMMON_WORDS).select("group", "word", (F.col("n") / F.col("all")).alias("share")).toPandas()
     words = np.unique(top["word"].to_numpy(np.int64).view(np.uint64))
     shares = np.zeros((len(rows), len(words) + 1))
