@@ -63,9 +63,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
             total[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1, dtype=np.int32)), pa.array(total)], ["feature", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(FEATURES + 1)
-    counts[rows["feature"]] = rows["n"]
+    counts[rows["feature"].to_numpy()] = rows["n"].to_numpy()
     return np.log((counts[-1] + 1) / (counts[:-1] + 0.5)).astype(np.float32)
 
 
@@ -82,15 +82,16 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     A random projection of the matrix, gathered by partition, finds the space
     that its rows span; a second pass over the rows turns it to the singular
-    vectors.
+    vectors.  Only features that the passages have take up memory here.
     """
-    random = np.random.RandomState(0).standard_normal((FEATURES, RANK)).astype(np.float32)
 
-    def gather(basis: np.ndarray, back: bool) -> np.ndarray:
-        height = FEATURES if back else RANK
+    def gather(span: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Sum up the passages' projections to ``span``, or to random directions and back; rows that are not zero, and their places."""
+        back = span is None
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((height, RANK))
+            basis = np.random.default_rng(0).standard_normal((FEATURES, RANK), np.float32) if back else span
+            total = np.zeros((FEATURES if back else RANK, RANK))
             for batch in text_slices(batches, limit=1 << 18):
                 words = split_words(batch.column("text"))
                 feature = _features(words.hashes(fold_case=True))
@@ -105,15 +106,24 @@ def latent_space(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total.ravel()[cells])], ["cell", "value"])
 
-        sums = texts.select("text").mapInArrow(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-        out = np.zeros(height * RANK)
-        out[sums["cell"]] = sums["value"]
-        return out.reshape(height, RANK)
-
-    span, _ = np.linalg.qr(gather(random, back=True))
-    span = span.astype(np.float32)
-    _, turn = np.linalg.eigh(gather(span, back=False))
-    return (weights[:, None] * (span @ turn)).astype(np.float32)
+        sums = texts.select("text").mapInArrow(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        cells = sums["cell"].to_numpy()
+        rows, place = np.unique(cells // RANK, return_inverse=True)
+        out = np.zeros((len(rows), RANK))
+        out[place, cells % RANK] = sums["value"].to_numpy()
+        return rows, out
+
+    space = np.zeros((FEATURES, RANK), np.float32)
+    present, projected = gather(None)
+    if len(present):
+        own, _ = np.linalg.qr(projected)
+        space[present, : own.shape[1]] = own
+        directions, products = gather(space)
+        square = np.zeros((RANK, RANK))
+        square[directions] = products
+        _, turn = np.linalg.eigh(square)
+        space[present] = weights[present, None] * (space[present] @ turn)
+    return space
 
 
 def common_length(a: list[int], b: list[int]) -> int:
