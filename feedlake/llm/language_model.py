@@ -96,7 +96,7 @@ def _context_counts(docs: DataFrame) -> np.ndarray:
             own = cells[at : at + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total[own])], ["cell", "n"])
 
-    cells = docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(ORDERS * CONTEXTS * 256, np.float32)
     counts[cells["cell"]] = cells["n"]
     return counts.reshape(ORDERS, CONTEXTS, 256)
@@ -154,7 +154,7 @@ def _learn_weights(docs: DataFrame, mixer: Mixer) -> Mixer:
         values = np.concatenate([(weights * seen[:, None]).ravel(), seen, happened.ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["cell", "value"])
 
-    sums = docs.select("text").mapInArrow(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    sums = docs.select("text").mapInArrow(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     values = np.zeros(GATES * (ORDERS + 1) + 2 * 8 * BUCKETS)
     values[sums["cell"]] = sums["value"]
     weights, seen, happened = np.split(values, [GATES * ORDERS, GATES * (ORDERS + 1)])
@@ -200,10 +200,10 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     log_share = lambda n: np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
     # The most frequent words, FREQUENT_WORDS at most, are looked up in each task, and the others joined.
-    by_size = counts.groupBy(F.floor(16 * F.log2("n")).alias("size")).count().orderBy(F.desc("size")).toPandas()
+    by_size = counts.groupBy(F.floor(16 * F.log2("n")).alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
     fitting = by_size["size"][by_size["count"].cumsum() <= FREQUENT_WORDS]
     is_frequent = F.floor(16 * F.log2("n")) >= (int(fitting.iloc[-1]) if len(fitting) else 1 << 20)
-    frequent = counts.filter(is_frequent).toPandas()
+    frequent = counts.filter(is_frequent).toArrow().to_pandas()
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, shares = words[order], log_share(frequent["n"].to_numpy(float)[order])
