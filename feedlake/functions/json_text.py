@@ -31,7 +31,8 @@ def _member(text, name: str):
     if isinstance(value, dict):
         member = value.get(name)
         if isinstance(member, str):
-            return True, member
+            # An escaped half of a surrogate pair is valid JSON but no character; it becomes "?".
+            return True, member.encode("utf-8", "replace").decode()
     return True, None
 
 

@@ -17,6 +17,7 @@ No step collects table rows to Spark's driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -29,6 +30,7 @@ from feedlake.functions import convert
 from feedlake.operators import dedup, intervals, profile, shape
 from feedlake.operators.intervals import MICROS_PER_HOUR, MICROS_PER_MINUTE, add_micros, floor_div, micros_between, ntz
 from feedlake.plans import transactions as tx
+from feedlake.plans.analytics import step_day
 from feedlake.plans.preparation import _WIDTH_SQL, PLACED_ROWS_CTE
 from feedlake.plans.transactions import CLEAN_TRANSACTIONS_CTE, NORMALIZED_FEED_SQL
 from feedlake.sources import tables
@@ -177,16 +179,47 @@ def load_range(
     replaces the range's intervals, also those that get no rows any more.
     The range filter is pushed into the scan.
     """
+    if step <= timedelta(0):
+        raise ValueError("interval step must be positive")
+    if fetch_start < fetch_end:
+        _write_intervals(spark, *_place(feed, "event_ts", fetch_start, fetch_end, step), table, folder)
+
+
+def _place(rows: DataFrame, ts: str, start: datetime, end: datetime, step: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``[start, end)`` with the bounds of their interval, and all intervals of that range."""
+    first, last = _interval_of(ts, start, end, step)
+    placed = rows.filter((F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(end))).withColumn("interval_start", first).withColumn("interval_end", last)
+    whole = rows.sparkSession.range(1).select(ntz(start).alias("start"), ntz(end).alias("end"))
+    return placed, intervals.split_ranges(whole, "start", "end", int(step / timedelta(microseconds=1)))
+
+
+def load_source(
+    spark: SparkSession,
+    source: DataFrame,
+    time_column: str,
+    transform: Callable[[DataFrame], DataFrame],
+    table: str,
+    folder: str,
+    fetch_start: datetime,
+    fetch_end: datetime,
+    step: timedelta = DEFAULT_INTERVAL,
+) -> None:
+    """Load ``[fetch_start, fetch_end)`` of any source in intervals, after ``transform``.
+
+    ``transform`` gets the rows of all intervals at once, each with its
+    ``interval_start`` and ``interval_end``.  It has to keep these two columns
+    and to group by them where it compares rows, so that an interval's result
+    depends on that interval only.  A rerun replaces the range's intervals,
+    also those that get no rows any more.
+    """
     if step <= timedelta(0):
         raise ValueError("interval step must be positive")
     if fetch_start >= fetch_end:
         return
-    in_range = feed.filter((F.col("event_ts") >= ntz(fetch_start)) & (F.col("event_ts") < ntz(fetch_end)))
-    first, last = _interval_of("event_ts", fetch_start, fetch_end, step)
-    placed = in_range.withColumn("interval_start", first).withColumn("interval_end", last)
-    whole = spark.range(1).select(ntz(fetch_start).alias("start"), ntz(fetch_end).alias("end"))
-    wanted = intervals.split_ranges(whole, "start", "end", int(step / timedelta(microseconds=1)))
-    _write_intervals(spark, placed, wanted, table, folder)
+    placed, wanted = _place(source, time_column, fetch_start, fetch_end, step)
+    rows = transform(placed)
+    ensure_table(spark, table, folder, rows.schema, tuple(INTERVAL_COLUMNS))
+    _replace_intervals(spark, table, rows, wanted)
 
 
 def load_intervals(spark: SparkSession, feed: DataFrame, plan: DataFrame, table: str, folder: str) -> None:
@@ -214,13 +247,18 @@ def _write_intervals(spark: SparkSession, placed: DataFrame, wanted: DataFrame,
     ensure_table(spark, quarantine, folder, INTERVAL_REJECT_SCHEMA, tuple(INTERVAL_COLUMNS))
     rows = dedup.exact(tx.prepared(placed, keep=INTERVAL_COLUMNS))
     rejected = shape.rejects(placed, tx.TRANSACTION_FIELDS, [*INTERVAL_COLUMNS, *tx.LINE_ID])
-    for name, df in ((table, rows), (quarantine, rejected)):
-        grouped = shape.conform(df, spark.table(name).schema).hint("rebalance", *INTERVAL_COLUMNS)
-        before = _stored_intervals(spark, name, wanted)
-        overwrite_partitions(spark, name, grouped)
-        # An interval that still has its old files got no rows.
-        for start, end, _ in before & _stored_intervals(spark, name, wanted):
-            spark.sql(f"ALTER TABLE {tables.quote(name)} DROP IF EXISTS PARTITION (interval_start = '{start}', interval_end = '{end}')")
+    _replace_intervals(spark, table, rows, wanted)
+    _replace_intervals(spark, quarantine, rejected, wanted)
+
+
+def _replace_intervals(spark: SparkSession, name: str, df: DataFrame, wanted: DataFrame) -> None:
+    """Replace the ``wanted`` intervals of one table by the rows of ``df``."""
+    grouped = shape.conform(df, spark.table(name).schema).hint("rebalance", *INTERVAL_COLUMNS)
+    before = _stored_intervals(spark, name, wanted)
+    overwrite_partitions(spark, name, grouped)
+    # An interval that still has its old files got no rows.
+    for start, end, _ in before & _stored_intervals(spark, name, wanted):
+        spark.sql(f"ALTER TABLE {tables.quote(name)} DROP IF EXISTS PARTITION (interval_start = '{start}', interval_end = '{end}')")
 
 
 def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame) -> None:
@@ -263,6 +301,31 @@ SELECT DISTINCT interval_start, least(interval_start + INTERVAL 4 HOUR, TIMESTAM
 """
 
 
+def last_decisions(placed: DataFrame) -> DataFrame:
+    """Per interval and case, the decision with the latest updated_ts, ties by larger update_id."""
+    return dedup.keep_last(placed, [*INTERVAL_COLUMNS, "case_id"], ["updated_ts", "update_id"])
+
+
+def decision_interval_load(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud-case decisions of March and April 2024 in 4-hour intervals, the last one per case and interval."""
+    namespace, folder = new_warehouse(spark)
+    table = f"{namespace}.decisions_by_interval"
+    cases = read_table(spark, root, "case_updates")
+    load_source(spark, cases, "updated_ts", last_decisions, table, folder, datetime(2024, 3, 1), datetime(2024, 5, 1))
+    return spark.table(table).select(
+        *INTERVAL_COLUMNS, "case_id", "update_id", "step", "origin_id", "destination_id", "fraud", "updated_ts", "reviewer"
+    )
+
+
+DECISION_INTERVAL_LOAD_SQL = """
+WITH placed AS (SELECT *, time_bucket(INTERVAL 4 HOUR, updated_ts, TIMESTAMP '2024-03-01 00:00:00') AS interval_start
+                FROM case_updates WHERE updated_ts >= TIMESTAMP '2024-03-01 00:00:00' AND updated_ts < TIMESTAMP '2024-05-01 00:00:00')
+SELECT interval_start, interval_start + INTERVAL 4 HOUR AS interval_end, case_id, update_id, step, origin_id, destination_id,
+       fraud, updated_ts, reviewer FROM placed
+QUALIFY row_number() OVER (PARTITION BY interval_start, case_id ORDER BY updated_ts DESC, update_id DESC) = 1
+"""
+
+
 def wall_clock(as_of: datetime, as_of_zone: str, data_zone: str) -> datetime:
     """``as_of`` (naive, wall-clock in ``as_of_zone``) as naive wall-clock time in ``data_zone``."""
     if as_of_zone == data_zone:
@@ -499,6 +562,76 @@ def ledger_dedup_rewrite(spark: SparkSession, root: str) -> DataFrame:
 LEDGER_DEDUP_REWRITE_SQL = "SELECT DISTINCT * FROM ledger"
 
 
+def refresh(spark: SparkSession, table: str, folder: str, feed: DataFrame, files: DataFrame, cases: DataFrame) -> None:
+    """Merge the feed, apply fraud-case decisions and drop whole-row repeats, in one commit of ``table``.
+
+    Rejected lines go to ``<table>_rejects``, whose earlier rows they replace.
+    """
+    quarantine = f"{table}_rejects"
+    ensure_table(spark, quarantine, folder, tx.REJECT_SCHEMA)
+    tables.replace(spark, quarantine, tx.rejected(feed))
+    schema = spark.table(table).schema
+    source = tx.latest_per_key(feed, files).checkpoint()
+    set_columns = [c for c in tx.TRANSACTION_COLUMNS if c not in tx.TRANSACTION_KEY]
+    merged = upsert(spark.table(table), source, tx.TRANSACTION_KEY, set_columns, schema).checkpoint()
+    labelled = upsert(merged, latest_case_decisions(cases), tx.TRANSACTION_KEY, ["fraud"], schema)
+    tables.replace(spark, table, dedup.exact(labelled))
+
+
+def daily_figures(rows: DataFrame) -> DataFrame:
+    """Per day and type: rows, amount, fraud and undecided rows.  Rows without a step are left out."""
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    return rows.filter("step IS NOT NULL").groupBy(step_day().alias("day"), F.upper("type").alias("type")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount"),
+        F.count_if("fraud").alias("fraud_rows"),
+        F.coalesce(F.sum(F.when(F.col("fraud"), amount)), F.lit(0.0)).alias("fraud_amount"),
+        F.count_if(F.col("fraud").isNull()).alias("undecided"),
+    )
+
+
+def nightly_fraud_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly run over the ledger; its daily figures are stored as a table beside it."""
+    table, folder = staged_ledger(spark, root)
+    feed, files, cases = (read_table(spark, root, name) for name in ("txn_feed", "landing_files", "case_updates"))
+    refresh(spark, table, folder, feed, files, cases)
+    figures = daily_figures(spark.table(table))
+    published = f"{table}_daily"
+    ensure_table(spark, published, folder, figures.schema)
+    tables.replace(spark, published, figures)
+    return spark.table(published)
+
+
+_VALID_AMOUNT = "amount IS NOT NULL AND NOT isnan(amount)"
+NIGHTLY_FRAUD_REFRESH_SQL = f"""
+WITH merged AS ({TRANSACTIONS_MERGE_UPSERT_SQL}),
+labelled AS ({FRAUD_LABEL_UPSERT_SQL.replace("ledger t", "merged t")}),
+kept AS (SELECT DISTINCT * FROM labelled)
+SELECT DATE '2024-03-01' + CAST(floor((step - 1) / 24) AS INTEGER) AS day, upper(type) AS type, count(*) AS transactions,
+       coalesce(sum(amount) FILTER (WHERE {_VALID_AMOUNT}), 0) AS amount, count(*) FILTER (WHERE fraud) AS fraud_rows,
+       coalesce(sum(amount) FILTER (WHERE fraud AND {_VALID_AMOUNT}), 0) AS fraud_amount, count(*) FILTER (WHERE fraud IS NULL) AS undecided
+FROM kept WHERE step IS NOT NULL GROUP BY ALL
+"""
+
+
+def table_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Set up the transactions table, fill it with the ledger, set up again; its columns and their filled rows."""
+    table, folder = staged_ledger(spark, root)
+    ensure_table(spark, table, folder)
+    rows = spark.table(table)
+    columns = [
+        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.count(f.name).alias("filled"))
+        for i, f in enumerate(rows.schema.fields, 1)
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).selectExpr("inline(columns)")
+
+
+TABLE_SETUP_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count({f.name}) AS filled FROM ledger"
+    for i, f in enumerate(tx.TABLE_SCHEMA.fields, 1)
+)
+
+
 # --- sinks ----------------------------------------------------------------------------------
 
 def clean_table_rows(feed: DataFrame) -> DataFrame:
@@ -600,10 +733,24 @@ def load_request_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_requests(spark: SparkSession, requests: DataFrame, feed: DataFrame, table: str, folder: str) -> DataFrame:
-    """Dispatch triggers and run every valid interval's load once, in one job; returns the plan."""
+    """Dispatch triggers and run every valid interval's load once, in one job.
+
+    Returns the plan with the rows that each interval now holds as
+    ``loaded_rows``, which is NULL for an invalid trigger.
+    """
     plan = dispatch(requests)
     load_intervals(spark, feed, plan.filter(F.col("reason").isNull()), table, folder)
-    return plan
+    stored = spark.table(table).groupBy(*INTERVAL_COLUMNS).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    loaded = F.when(F.col("reason").isNull(), F.coalesce("loaded_rows", F.lit(0)))
+    return plan.join(stored, INTERVAL_COLUMNS, "left").select(*plan.columns, loaded.alias("loaded_rows"))
+
+
+def load_requests_run(spark: SparkSession, root: str) -> DataFrame:
+    """The table that all valid load triggers together make of the feed."""
+    namespace, folder = new_warehouse(spark)
+    table = f"{namespace}.transactions_by_interval"
+    run_requests(spark, read_table(spark, root, "load_requests"), read_table(spark, root, "txn_feed"), table, folder)
+    return spark.table(table).select(*INTERVAL_OUTPUT)
 
 
 _TS_RE = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
@@ -625,6 +772,12 @@ plan AS (
   SELECT request_id, NULL, NULL, NULL, reason FROM why WHERE reason IS NOT NULL)
 """
 LOAD_REQUEST_DISPATCH_SQL = DISPATCH_CTE + "SELECT * FROM plan"
+LOAD_REQUESTS_RUN_SQL = DISPATCH_CTE + f"""
+, normalized AS ({NORMALIZED_FEED_SQL})
+SELECT DISTINCT p.interval_start, p.interval_end, CAST(NULL AS TIMESTAMP) AS created_ts, {", ".join("n." + c for c in tx.TRANSACTION_COLUMNS)}
+FROM plan p JOIN normalized n ON n.event_ts >= p.interval_start AND n.event_ts < p.interval_end
+WHERE p.reason IS NULL AND len(n.bad_fields) = 0
+"""
 
 
 def batch_plan(plan: DataFrame, feed: DataFrame) -> DataFrame:

@@ -101,6 +101,16 @@ def append(spark: SparkSession, name: str, df: DataFrame) -> None:
     conform(df, schema).write.insertInto(name)
 
 
+def append_distinct(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Append one copy of each distinct row of ``df`` in one commit; an empty batch raises ``ValueError``.
+
+    Stored rows are neither compared nor changed.
+    """
+    if df.isEmpty():
+        raise ValueError("no records to append")
+    append(spark, name, df.distinct())
+
+
 def replace(spark: SparkSession, name: str, df: DataFrame, compression: str | None = None) -> None:
     """Replace a table's rows in one commit.
 

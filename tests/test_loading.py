@@ -31,6 +31,10 @@ JOBS = [
     (ld.interval_split, ld.INTERVAL_SPLIT_SQL),
     (ld.load_request_dispatch, ld.LOAD_REQUEST_DISPATCH_SQL),
     (ld.load_batch_plan, ld.LOAD_BATCH_PLAN_SQL),
+    (ld.load_requests_run, ld.LOAD_REQUESTS_RUN_SQL),
+    (ld.decision_interval_load, ld.DECISION_INTERVAL_LOAD_SQL),
+    (ld.nightly_fraud_refresh, ld.NIGHTLY_FRAUD_REFRESH_SQL),
+    (ld.table_setup, ld.TABLE_SETUP_SQL),
 ]
 
 
@@ -239,3 +243,13 @@ def test_merge_refuses_repeated_source_keys(spark):
     tables.create_table(spark, name, source.schema, folder)
     with pytest.raises(ValueError, match="repeats a key"):
         ld.merge_into(spark, name, source, ["k"], ["status"])
+
+
+def test_append_distinct_keeps_stored_rows_and_refuses_an_empty_batch(spark):
+    batch = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k bigint, v string")
+    name = _fresh_small_table(spark, batch)
+    tables.append_distinct(spark, name, batch.select("v", "k"))
+    assert _sorted(rows_of_spark(spark.table(name))) == [(1, None)] * 3 + [(2, "a")] * 2
+    with pytest.raises(ValueError):
+        tables.append_distinct(spark, name, batch.filter("k > 2"))
+    assert spark.table(name).count() == 5

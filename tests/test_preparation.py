@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.json_text import json_channel
 from feedlake.functions import convert
 from feedlake.operators import dedup, shape
 from feedlake.plans import preparation as p
@@ -171,3 +172,9 @@ def test_exact_dedup_is_idempotent(spark, sf001):
 def test_prepare_accounts_for_every_line(spark, odd):
     feed = spark.read.parquet(f"{odd}/txn_feed.parquet")
     assert tx.prepared(feed).count() + tx.rejected(feed).count() == feed.count()
+
+
+def test_half_a_surrogate_pair_does_not_end_the_job(spark):
+    texts = spark.createDataFrame([('{"channel": "a\\ud800"}',), ('{"channel": "b"}',)], "meta string")
+    got = texts.select(json_channel("meta").alias("x")).select("x.ok", "x.channel").collect()
+    assert [tuple(r) for r in got] == [(True, "a?"), (True, "b")]
