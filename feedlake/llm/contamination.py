@@ -1,11 +1,15 @@
 """Benchmark items that leaked into documents, also in altered form.
 
-Texts are cut into overlapping passages.  Passages and items become TF-IDF
+Texts and items are cut into overlapping passages.  Passages become TF-IDF
 vectors over hashed words, and a randomised singular value decomposition of
-the items' passages maps them to a small latent space.  A passage near an item
-there, by cosine, is a candidate.  For a candidate, the longest common subsequence of words tells how
-much of the item appears around the passage in the same order, and its last
-part, where a question has its answer, has to appear too.
+the items' passages maps them to a small latent space.  A text's passage near
+one of an item there, by cosine, is a candidate.  The space keeps only a share
+of each item's passage, so its cosines are measured against that share.  A
+passage that has a rare sequence of words from an item is a candidate as well,
+so copies are found however little of them the space keeps.  For a candidate,
+the longest common subsequence of words tells how much of the item appears
+around the passage in the same order, and its last part, where a question has
+its answer, has to appear too.
 
 Document frequencies come from all documents.  Items are handled in blocks,
 each against all documents.
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.words import split_words, text_slices
+from feedlake.llm.words import range_hashes, split_words, text_slices
 
 FEATURES = 1 << 15
 RANK = 128
@@ -32,8 +36,11 @@ LEAST_COSINE = 0.35
 LEAST_SHARE = 0.6
 LEAST_ANSWER_SHARE = 0.5
 ANSWER_PART = 4
-#: Passages compared with the items at a time; bounds memory within a very long text.
+#: Words of a sequence; an item has one for every so many words.
+SEQUENCE = 5
+#: Passages compared with the items at a time, and cosines held at a time; they bound memory within a very long text.
 PASSAGE_BLOCK = 4096
+COSINE_BLOCK = 1 << 22
 
 
 class Item(NamedTuple):
@@ -43,6 +50,19 @@ class Item(NamedTuple):
     words: list[int]
 
 
+class Index(NamedTuple):
+    """Items by their passages and by their rare sequences.
+
+    Item i owns the ``points`` from ``first[i]`` up to ``first[i + 1]``.
+    ``sequences`` has, for each length in words, sorted hashes and their items.
+    """
+
+    items: list[Item]
+    points: np.ndarray
+    first: np.ndarray
+    sequences: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
 def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(49)).astype(np.int64)
 
@@ -139,10 +159,6 @@ def common_length(a: list[int], b: list[int]) -> int:
     return len(a) - free.bit_count()
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9).astype(np.float32)
-
-
 def _half_sums(space: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of the words' points in each half passage; halves have at most STRIDE words and cover all words."""
     padded = np.vstack([space, np.zeros((1, space.shape[1]), space.dtype)])
@@ -164,6 +180,41 @@ def _items(benchmark: DataFrame) -> list[Item]:
     return [x for x in found if len(x.words) and x.item_id is not None]
 
 
+def _index(items: list[Item], space: np.ndarray, weights: np.ndarray) -> Index:
+    """Place the items' passages in the latent space and pick the rarest sequence of each stretch of an item."""
+    points, first, sequences = [np.zeros((0, RANK), np.float32)], [0], {}
+    for i, item in enumerate(items):
+        hashes = np.array(item.words, np.uint64)
+        features = _features(hashes)
+        start, end = _passages(hashes, np.array([0, len(hashes)]))
+        own = np.stack([space[features[a:b]].sum(axis=0) for a, b in zip(start, end)])
+        length = np.sqrt([np.square(weights[features[a:b]]).sum() for a, b in zip(start, end)])
+        # Scaled so that a full copy of the passage has a cosine of 1, whatever share of it the space keeps.
+        points.append((own * (length / np.maximum(np.square(own).sum(axis=1), 1e-9))[:, None]).astype(np.float32))
+        first.append(first[-1] + len(own))
+        size = min(SEQUENCE, len(hashes))
+        rarity = np.convolve(weights[features], np.ones(size), "valid")
+        rarest = np.array([at + int(np.argmax(rarity[at : at + SEQUENCE])) for at in range(0, len(rarity), SEQUENCE)])
+        sequences.setdefault(size, []).extend((x, i) for x in range_hashes(hashes, rarest, rarest + size).tolist())
+    tables = {size: (np.array([x for x, _ in sorted(pairs)], np.uint64), np.array([i for _, i in sorted(pairs)])) for size, pairs in sequences.items()}
+    return Index(items, np.concatenate(points), np.array(first), tables)
+
+
+def _copied(hashes: np.ndarray, first: np.ndarray, start: np.ndarray, sequences: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Passage and item, sorted, wherever a text has a sequence of an item; the passage is the last that begins before it."""
+    found = [np.zeros((0, 2), np.int64)]
+    for size, (known, owners) in sequences.items():
+        at = np.arange(max(0, len(hashes) - size + 1))
+        at = at[at + size <= first[np.searchsorted(first, at, side="right")]]
+        windows = range_hashes(hashes, at, at + size)
+        low = np.searchsorted(known, windows)
+        hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == windows)
+        low, count = low[hit], np.searchsorted(known, windows[hit], side="right") - low[hit]
+        owner = owners[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
+        found.append(np.stack([np.repeat(np.searchsorted(start, at[hit], side="right") - 1, count), owner], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find benchmark items in the whole texts of ``docs`` (doc_id, text).
 
@@ -186,11 +237,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Leaks of one block of items in all documents, with a row for each passage that shows one."""
-    points = _unit(np.stack([space[_features(np.array(x.words, np.uint64))].sum(axis=0) for x in items])) if items else np.zeros((0, RANK), np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((items, points, space, weights**2))
+    shared = docs.sparkSession.sparkContext.broadcast((_index(items, space, weights), space, weights**2))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, points, space, squares = shared.value
+        (items, points, own, sequences), space, squares = shared.value
+        owner = np.repeat(np.arange(len(items)), np.diff(own))
+        block = max(1, min(PASSAGE_BLOCK, COSINE_BLOCK // max(1, len(points))))
         for batch in text_slices(batches, limit=1 << 19):
             words = split_words(batch.column("text"))
             hashes, rows = words.hashes(fold_case=True), []
@@ -204,10 +256,14 @@ def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np
                 full = second != at
                 # Lengths are those before the projection, so what lies outside the latent space counts as unlike.
                 length = np.sqrt(sizes[at] + np.where(full, sizes[second], 0) + 1e-9)
-                for low in range(0, len(start), PASSAGE_BLOCK):
-                    part = slice(low, low + PASSAGE_BLOCK)
+                copied = _copied(hashes, words.first, start, sequences)
+                for low in range(0, len(start), block):
+                    part = slice(low, low + block)
                     near = (sums[at[part]] + sums[second[part]] * full[part, None]) @ points.T / length[part, None]
-                    for passage, i in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE))):
+                    passages, places = np.nonzero(near >= LEAST_COSINE)
+                    alike = np.stack([passages, owner[places]], axis=1)
+                    exact = copied[slice(*np.searchsorted(copied[:, 0], [low, low + block]))] - [low, 0]
+                    for passage, i in np.unique(np.concatenate([alike, exact]), axis=0).tolist():
                         item, first, last = items[i].words, start[low + passage], end[low + passage]
                         row = int(np.searchsorted(words.first, first, side="right")) - 1
                         around = hashes[max(words.first[row], first - len(item)) : min(words.first[row + 1], last + len(item))].tolist()
@@ -217,7 +273,7 @@ def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np
                         answer = item[-max(1, len(item) // ANSWER_PART) :]
                         share, answered = common_length(item, around) / len(item), common_length(answer, around) / len(answer)
                         if share >= LEAST_SHARE and answered >= LEAST_ANSWER_SHARE:
-                            rows.append((row, items[i].item_id, float(near[passage, i]), share, answered))
+                            rows.append((row, items[i].item_id, float(near[passage, own[i] : own[i + 1]].max()), share, answered))
             row, item_id, cosine, share, last = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item_id, pa.int64()), pa.array(cosine, pa.float64()), pa.array(share, pa.float64()), pa.array(last, pa.float64())],

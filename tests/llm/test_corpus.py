@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -132,3 +133,12 @@ def test_leaks_are_found_and_other_texts_left_alone(spark, docs, none):
     items = spark.createDataFrame([(7, " ".join(PROSE.split()[:30])), (8, "nothing of this appears anywhere else"), (9, None)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contamination.leaks(docs, items).collect()} == {(1, 7), (2, 7), (8, 7)}
     assert contamination.leaks(none, items).count() == 0
+
+
+def test_copies_are_found_however_many_items_there_are(spark):
+    # Made-up items of random words: 600 of 40 words, and one of 400.
+    draw = random.Random(1)
+    items = [(i, " ".join(f"w{draw.randrange(20000)}" for _ in range(400 if i == 600 else 40))) for i in range(601)]
+    texts = spark.createDataFrame([(i, f"{PROSE} {text} {PROSE}") for i, text in items], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.leaks(texts, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(i, i) for i in range(601)}
