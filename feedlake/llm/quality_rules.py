@@ -4,8 +4,10 @@ For every language, two reference histograms are built from all its texts:
 over classes of characters, and over its most common words and the rest.  A
 text fails if its own histograms lie far from those of every language, by
 Jensen-Shannon distance.  Short texts have rough histograms, so a text is
-only judged from a least number of words on.  Texts that are too short or
-repeat themselves for the most part fail before.
+only judged from a least number of words on, and how far its common words may
+lie from a language's follows from that language's own texts of like length.
+A text with hardly any common word always lies too far.  Texts that are too
+short or repeat themselves for the most part fail before.
 """
 
 from __future__ import annotations
@@ -26,7 +28,15 @@ MOST_REPEATED_PERCENT = 50
 JUDGED_WORDS = 80
 COMMON_WORDS = 50
 MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.5
+#: A text with less than this part of a language's share of common words is unlike it, whatever its length.
+LEAST_COMMON_PART = 0.1
+#: Lengths are told apart by half powers of two; one with fewer texts than this has no limit of its own.
+LENGTHS = 80
+LEAST_TEXTS = 100
+#: The limit lies this many times as far above the median distance as the lowest tenth lies below it.
+SPREADS = 4
+LEAST_SPREAD = 0.02
+DISTANCE_STEPS = 500
 SYMBOLS = b"#*$%&|<>"
 #: Upper and lower case letters, digits, white space, punctuation, symbols, and bytes of other characters.
 CLASSES = np.array(
@@ -36,11 +46,15 @@ N_CLASSES = 7
 
 
 class Reference(NamedTuple):
-    """Shares of character classes by language, and of common words (sorted by hash) and the rest."""
+    """Shares of character classes by language, and of common words (sorted by hash) and the rest.
+
+    ``limits`` has the greatest word distance for each language and text length.
+    """
 
     characters: np.ndarray
     words: np.ndarray
     shares: np.ndarray
+    limits: np.ndarray
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -57,6 +71,46 @@ def _class_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(len(texts)), np.diff(bounds)) * N_CLASSES + CLASSES[data], minlength=len(texts) * N_CLASSES).reshape(-1, N_CLASSES)
 
 
+def _word_distances(texts: pa.Array, known: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distance of every text's common words from those of each language, and the text's place among ``LENGTHS``."""
+    words = split_words(texts, LETTER_BYTES)
+    hashes = words.hashes(fold_case=True)
+    place = np.searchsorted(known, hashes)
+    place[~np.isin(hashes, known)] = len(known)
+    width = len(known) + 1
+    common = np.bincount(words.row * width + place, minlength=len(texts) * width).reshape(-1, width)
+    size = np.maximum(common.sum(axis=1), 1)
+    return distance((common / size[:, None])[:, None], shares), np.minimum(2 * np.log2(size), LENGTHS - 1).astype(np.int64)
+
+
+def _limits(known: DataFrame, langs: list[str], words: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The greatest distance for each language and length, from all texts of the language."""
+    place = {lang: i for i, lang in enumerate(langs)}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(langs), LENGTHS, DISTANCE_STEPS + 1), np.int64)
+        for batch in text_slices(batches):
+            far, length = _word_distances(batch.column("text"), words, shares)
+            own = np.array([place[lang] for lang in batch.column("lang").to_pylist()], np.int64)
+            np.add.at(total, (own, length, (far[np.arange(len(own)), own] * DISTANCE_STEPS).astype(np.int64)), 1)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "n"])
+
+    few = shares * LEAST_COMMON_PART
+    few[:, -1] = 1 - few[:, :-1].sum(axis=1)
+    limits = np.repeat(distance(few, shares)[:, None], LENGTHS, axis=1)
+    if langs:
+        table = known.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.zeros((len(langs), LENGTHS, DISTANCE_STEPS + 1), np.int64)
+        counts.ravel()[table["cell"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+        below = counts.cumsum(axis=2)
+        quantile = lambda part: (below >= part * below[:, :, -1:]).argmax(axis=2) / DISTANCE_STEPS
+        middle = quantile(0.5)
+        own = middle + SPREADS * np.maximum(middle - quantile(0.1), LEAST_SPREAD)
+        limits = np.where(below[:, :, -1] >= LEAST_TEXTS, np.minimum(own, limits), limits)
+    return limits
+
+
 def references(docs: DataFrame) -> Reference:
     """Reference histograms of every language in ``docs`` (text, lang).  Their size depends on the languages only."""
 
@@ -80,7 +134,7 @@ def references(docs: DataFrame) -> Reference:
         shares[place[lang], np.searchsorted(words, np.uint64(word % (1 << 64)))] = share
     shares[:, -1] = 1 - shares.sum(axis=1)
     characters = rows.drop(columns="lang").to_numpy(float)
-    return Reference(characters / np.maximum(characters.sum(axis=1, keepdims=True), 1), words, shares)
+    return Reference(characters / np.maximum(characters.sum(axis=1, keepdims=True), 1), words, shares, _limits(known, list(place), words, shares))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -117,18 +171,13 @@ def judge(docs: DataFrame, reference: Reference) -> DataFrame:
                 rows.append((len(words), characters, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)))
             counts = np.array(rows, np.int64).T
             failed = (counts[0] < LEAST_WORDS) | (100 * counts[4] > MOST_REPEATED_PERCENT * counts[0])
-            near, alike = np.zeros(len(rows)), np.zeros(len(rows))
+            near, alike, unlike = np.zeros(len(rows)), np.zeros(len(rows)), np.zeros(len(rows), bool)
             if len(reference.characters):
                 classes = _class_counts(batch.column("text"))
                 near = distance((classes / np.maximum(classes.sum(axis=1, keepdims=True), 1))[:, None], reference.characters).min(axis=1)
-                words = split_words(batch.column("text"), LETTER_BYTES)
-                hashes = words.hashes(fold_case=True)
-                place = np.searchsorted(reference.words, hashes)
-                place[~np.isin(hashes, reference.words)] = len(reference.words)
-                width = len(reference.words) + 1
-                common = np.bincount(words.row * width + place, minlength=len(rows) * width).reshape(-1, width)
-                alike = distance((common / np.maximum(common.sum(axis=1, keepdims=True), 1))[:, None], reference.shares).min(axis=1)
-            odd = (counts[0] >= JUDGED_WORDS) & ((near > MOST_CHARACTER_DISTANCE) | (alike > MOST_WORD_DISTANCE))
+                far, length = _word_distances(batch.column("text"), reference.words, reference.shares)
+                alike, unlike = far.min(axis=1), (far > reference.limits[:, length].T).all(axis=1)
+            odd = (counts[0] >= JUDGED_WORDS) & ((near > MOST_CHARACTER_DISTANCE) | unlike)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts), pa.array(failed), pa.array(~failed & ~odd), pa.array(near), pa.array(alike)], names)
 
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]

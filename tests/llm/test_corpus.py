@@ -122,6 +122,16 @@ def test_quality_rules_count_repeats(docs, none):
     assert quality_rules.repeated_words(b"a b c x a b c".split()) == 6
 
 
+def test_texts_without_common_words_fail(spark):
+    # Made-up texts: a third of the words are common, but one text has rare words only.
+    draw = random.Random(1)
+    rare = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    common = [rare()[:4] for _ in range(60)]
+    texts = [(i, " ".join(draw.choice(common) if i and draw.random() < 0.35 else rare() for _ in range(200)), "en") for i in range(300)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality_rules.judge(rows, quality_rules.references(rows)).collect() if not r.kept] == [0]
+
+
 def test_likelihoods_prefer_known_text(docs, none):
     got = {r.doc_id: r for r in language_model.score(docs, docs).collect()}
     assert got[3].n_tokens == 1 and got[1].n_known == got[1].n_tokens
