@@ -1,8 +1,8 @@
 """Toxic passages as maximal-scoring segments, judged by extreme-value statistics.
 
 Every word has a score: its log-odds between toxic and clean labelled
-documents under a Dirichlet prior, if that is clearly above zero, or else a
-small penalty.  One linear scan finds all maximal-scoring segments of a text.
+documents under a Dirichlet prior, if a likelihood-ratio test finds the word
+clearly more often in toxic ones, or else a small penalty.  One linear scan finds all maximal-scoring segments of a text.
 In clean text, segments that score s or more are expected about
 ``n * exp(-decay * s)`` times among n words; how much rarer than once a
 document's segments are is the evidence that it is toxic.
@@ -24,7 +24,8 @@ from feedlake.llm.words import LETTER_BYTES, split_words, text_slices, word_coun
 #: The prior: so many words as in all labelled texts, and half an occurrence of every word.
 PRIOR_WORDS = 100.0
 PRIOR_EACH = 0.5
-LEAST_Z = 4.0
+#: Twice the log of the likelihood ratio; a word that is no sign of toxicity reaches it once in about 30,000 times.
+LEAST_RATIO = 16.0
 MOST_WORDS = 1 << 16
 PENALTY = 0.5
 TOXIC_SCORE = 0.7
@@ -42,12 +43,13 @@ class Model(NamedTuple):
 def train(labelled: DataFrame) -> Model:
     """Learn from ``labelled`` (text, toxic 0 or 1).  Keeps the ``MOST_WORDS`` clearest toxic words.
 
-    A text counts once, however many copies of it are labelled.
+    A text counts once, however many copies of it are labelled, and so does a
+    word within a text.  The test holds for words that no clean text has.
     """
     labelled = labelled.withColumn("key", F.xxhash64("text")).dropDuplicates(["key", "toxic"])
     sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     odds = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5)
-    counts = word_counts(labelled, F.col("toxic"), word_bytes=LETTER_BYTES)
+    counts = word_counts(labelled, F.col("toxic"), word_bytes=LETTER_BYTES, once=True)
     of = lambda label: F.sum(F.when(F.col("group") == label, F.col("n")).otherwise(0))
     table = counts.groupBy("word").agg(of("1").alias("toxic"), of("0").alias("clean"))
     table = stored(table, "toxic-words")
@@ -56,12 +58,13 @@ def train(labelled: DataFrame) -> Model:
     all_prior = PRIOR_WORDS + PRIOR_EACH * total["words"]
     prior = PRIOR_WORDS * (F.col("toxic") + F.col("clean")) / (n1 + n0 + 1) + PRIOR_EACH
     a, b = F.col("toxic") + prior, F.col("clean") + prior
+    part = lambda n, all_: F.when(n > 0, n * F.log(n * (n1 + n0) / ((F.col("toxic") + F.col("clean")) * max(all_, 1.0)))).otherwise(0.0)
     clear = (
         table.withColumn("chance", b / (n0 + all_prior))
         .withColumn("score", F.log(a / (n1 + all_prior - a + 1)) - F.log(b / (n0 + all_prior - b + 1)))
-        .withColumn("z", F.col("score") / F.sqrt(1 / a + 1 / b))
-        .filter((F.col("score") > 0) & (F.col("z") >= LEAST_Z))
-        .orderBy(F.desc("z"), "word")
+        .withColumn("ratio", 2 * (part(F.col("toxic"), n1) + part(F.col("clean"), n0)))
+        .filter((F.col("score") > 0) & (F.col("ratio") >= LEAST_RATIO))
+        .orderBy(F.desc("ratio"), "word")
         .limit(MOST_WORDS)
         .select("word", "score", "chance")
         .toPandas()

@@ -142,8 +142,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             at = to
 
 
-def word_counts(docs: DataFrame, group: Column, fold_case: bool = True, word_bytes: np.ndarray = WORD_BYTES) -> DataFrame:
-    """How often each word occurs in the texts of each group, as (group, word, n).
+def word_counts(docs: DataFrame, group: Column, fold_case: bool = True, word_bytes: np.ndarray = WORD_BYTES, once: bool = False) -> DataFrame:
+    """How often each word occurs in the texts of each group, as (group, word, n); with ``once``, in how many of them.
 
     ``word`` is the word's hash as a signed 64-bit integer; ``group`` is a
     string column.  Repeats are added up before rows are exchanged.
@@ -152,11 +152,14 @@ def word_counts(docs: DataFrame, group: Column, fold_case: bool = True, word_byt
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2 * SLICE_BYTES):
             words = split_words(batch.column("text"), word_bytes)
-            hashes = words.hashes(fold_case)
+            hashes, row = words.hashes(fold_case), words.row
+            if once:
+                _, kept = np.unique(mix(hashes + mix(row.astype(np.uint64))), return_index=True)
+                hashes, row = hashes[kept], row[kept]
             groups = batch.column("group").dictionary_encode()
             codes = pc.fill_null(groups.indices, -1).to_numpy()
             for code in np.unique(codes):
-                own, n = np.unique(hashes[np.repeat(codes == code, words.counts)], return_counts=True)
+                own, n = np.unique(hashes[(codes == code)[row]], return_counts=True)
                 name = groups.dictionary[int(code)].as_py() if code >= 0 else None
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(own), pa.string()), pa.array(own.view(np.int64)), pa.array(n)], ["group", "word", "n"])
 

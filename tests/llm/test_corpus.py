@@ -108,6 +108,15 @@ def test_toxic_words_are_found_in_long_texts(spark, docs, none):
     assert toxicity.score(docs, model).count() == len(ROWS)
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up labels: each of five invented insults is in eight toxic texts and in no clean one.
+    insults = ["vileling", "scumlet", "trashkin", "idiotron", "foulster"]
+    labelled = [(f"{PROSE} {i} {insults[i % 5]}", 1) for i in range(40)] + [(f"{PROSE} {i}", 0) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(labelled, "text string, toxic int"))
+    new = spark.createDataFrame([(i, f"you {x} and {x}") for i, x in enumerate([*insults, "river"])], "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.score(new, model).collect() if r.passages} == set(range(5))
+
+
 def test_languages_are_told_apart(docs, none):
     # The one text that repeats a single word would make up nearly all of the English model.
     got = {r.doc_id: r.lang_pred for r in languages.identify(docs, languages.train(docs.filter("doc_id != 9"))).collect()}
