@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 
 from feedlake.llm.bpe import read_tokenizer
 from feedlake.llm.storage import stored
-from feedlake.llm.words import SLICE_BYTES, text_bytes, text_slices
+from feedlake.llm.words import SLICE_BYTES, most_frequent, text_bytes, text_slices
 
 #: Most pairs of token ids that a task looks up on its own.
 COMMON_PAIRS = 1 << 19
@@ -283,9 +283,7 @@ def align(docs: DataFrame, byte_level: str, sentences: bytes, groups_column: boo
     documents of their own.
     """
     counts = stored(pair_counts(docs, byte_level, sentences), "pair-counts")
-    by_size = counts.groupBy(F.floor(16 * F.log2("n")).alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
-    fitting = by_size["size"][by_size["count"].cumsum() <= COMMON_PAIRS]
-    is_common = F.floor(16 * F.log2("n")) >= (int(fitting.iloc[-1]) if len(fitting) else 1 << 20)
+    is_common = most_frequent(counts, COMMON_PAIRS)
     common = counts.filter(is_common).select("pair", "n", "best").toArrow().to_pandas().sort_values("pair")
     table = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
 

@@ -165,3 +165,14 @@ def word_counts(docs: DataFrame, group: Column, fold_case: bool = True, word_byt
 
     rows = docs.select(group.cast("string").alias("group"), "text").mapInArrow(run, "group string, word long, n long")
     return rows.groupBy("group", "word").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """A condition on ``n`` that holds for the most frequent rows of ``counts``, at most ``limit`` of them.
+
+    Rows with nearly equal counts are taken together or not at all.
+    """
+    size = F.floor(16 * F.log2("n"))
+    by_size = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
+    fitting = by_size["size"][by_size["count"].cumsum() <= limit]
+    return size >= int(fitting.iloc[-1]) if len(fitting) else F.lit(False)
