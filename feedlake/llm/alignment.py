@@ -39,7 +39,7 @@ from feedlake.llm.words import SLICE_BYTES, most_frequent, text_bytes, text_slic
 COMMON_PAIRS = 1 << 19
 KNOWN_PIECES = 1 << 19
 KNOWN_BYTES = 1 << 25
-SENT_PAIRS = 1 << 20
+SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: First bytes of characters that are never white space: visible ASCII, and lead bytes of blocks without spaces.
 _VISIBLE = np.array([0x20 < b < 0x7F or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 _SPACE = "▁"
@@ -105,6 +105,7 @@ class Aligner:
         self.size_b = np.array([len(x) for x in self.bytes_b])
         #: Merging can't cross the start of a word if no token has a space after another character.
         self.cuts = not any(_SPACE in p.lstrip(_SPACE) for p in spelled)
+        self.decimal = [str(i) for i in range(max(len(self.size_a), len(self.size_b)))]
         self.forget()
 
     def forget(self) -> None:
@@ -151,22 +152,29 @@ class Aligner:
         upto_group = np.searchsorted(ends, upto_a - 1, side="right")
         upto_pair = np.concatenate([[0], np.cumsum(links)])[upto_a]
 
-        cut_a = np.concatenate([[0], ends + 1]).tolist()
-        cut_b = np.concatenate([[0], np.searchsorted(last_b, ends, side="right")]).tolist()
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        each = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
+        groups, bounds = [""] * len(pieces), [0, *upto_group.tolist()]
+        each = self._named(a, b, ends + 1, np.searchsorted(last_b, ends, side="right"))
+        for i, start, end in zip(good.tolist(), bounds, bounds[1:]):
+            groups[i] = ";".join(each[start:end]) if end > start + 1 else each[start]
 
         def spread(upto: np.ndarray) -> np.ndarray:
             sizes = np.zeros(len(pieces), np.int64)
             sizes[good] = np.diff(upto, prepend=0)
             return sizes
 
-        groups, bounds = [""] * len(pieces), [0, *upto_group.tolist()]
-        for i, start, end in zip(good.tolist(), bounds, bounds[1:]):
-            groups[i] = ";".join(each[start:end])
         counts = np.stack([spread(upto_a), spread(upto_b), spread(upto_group), spread(upto_pair)], axis=1)
         return Aligned(counts, kept, np.concatenate([[0], np.cumsum(counts[:, 3])]), pairs, groups)
 
+    def _named(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> list[str]:
+        """Each group's ids as ``a1,a2|b1``; groups end before the given places in ``a`` and ``b``."""
+        text_a, text_b = ([self.decimal[i] for i in x.tolist()] for x in (a, b))
+        out, i, k = [], 0, 0
+        for j, m in zip(ends_a.tolist(), ends_b.tolist()):
+            left = text_a[i] if j == i + 1 else ",".join(text_a[i:j])
+            out.append(left + "|" + (text_b[k] if m == k + 1 else ",".join(text_b[k:m])))
+            i, k = j, m
+        return out
+
     @staticmethod
     def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         return np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids], np.int64)
@@ -236,34 +244,52 @@ def align_texts(texts: pa.Array, aligner: Aligner) -> tuple[np.ndarray, list[str
     return counts, groups, Links(key // max(len(pairs), 1), key % max(len(pairs), 1), times, pairs)
 
 
-def pair_counts(docs: DataFrame, byte_level: str, sentences: bytes) -> DataFrame:
-    """pair, a (its first token id), n (how many texts link it) and best (whether no pair of that id has more)."""
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """pair, n (how many rows of ``aligned`` link it) and best (whether no pair with the same first id has more)."""
+    counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    counts = stored(counts, "pairs").withColumn("a", F.shiftright("pair", 32))
+    highest = counts.groupBy("a").agg(F.max("n").alias("highest"))  # a row for each id of the vocabulary at most
+    return counts.join(F.broadcast(highest), "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
+
+
+def _tokenized(docs: DataFrame, byte_level: str, sentences: bytes, groups_column: bool) -> DataFrame:
+    """Counts, groups and distinct linked pairs of every text, with a number for each row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, sentences)
-        waiting, size = [], 0
+        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
+            sizes, groups, links = align_texts(batch.column("text"), aligner)
+            bounds = pa.array(np.append(0, np.cumsum(np.bincount(links.row, minlength=batch.num_rows))), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (links.pairs[links.pair], links.times)]
+            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, sizes.T), pa.array(digests), *lists]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(groups, pa.string())] * groups_column, names)
 
-        def sent() -> pa.RecordBatch:
-            pairs, n = _weighted_distinct(*map(np.concatenate, zip(*waiting)))
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+    names = ["row", "doc_id", *SIZES, "groups_sha256", "pairs", "times", *["groups"] * groups_column]
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row long, doc_id {doc_id}, " + ", ".join(f"{x} long" for x in SIZES) + ", groups_sha256 string, pairs array<long>, times array<long>" + ", groups string" * groups_column
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema)
 
-        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
-            links = align_texts(batch.column("text"), aligner)[2]
-            waiting.append((links.pairs, np.bincount(links.pair, minlength=len(links.pairs))))
-            size += len(links.pairs)
-            if size > 4 * SENT_PAIRS:
-                waiting = [_weighted_distinct(*map(np.concatenate, zip(*waiting)))]
-                size = len(waiting[0][0])
-                if size > SENT_PAIRS:
-                    yield sent()
-                    waiting, size = [], 0
-        if waiting:
-            yield sent()
-
-    counts = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = stored(counts.withColumn("a", F.shiftright("pair", 32).cast("int")), "pairs")
-    highest = counts.groupBy("a").agg(F.max("n").alias("highest"))  # a row for each id of the vocabulary at most
-    return counts.join(F.broadcast(highest), "a").select("pair", "a", "n", (F.col("n") == F.col("highest")).alias("best"))
+
+def _valued(aligned: DataFrame, common: DataFrame) -> DataFrame:
+    """n_best and count_sum of every row over its ``common`` pairs, and its other pairs."""
+    table = common.toArrow().to_pandas().sort_values("pair")
+    sent = aligned.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "n", "best")))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n, best = sent.value
+        for batch in batches:
+            pairs, times = (batch.column(x).flatten().to_numpy() for x in ("pairs", "times"))
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("pairs")).to_numpy())
+            place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
+            found = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
+            place, own, often = place[found], row[found], times[found]
+            each = lambda values: pa.array(np.bincount(own, values, batch.num_rows).astype(np.int64))
+            bounds = pa.array(np.append(0, np.cumsum(np.bincount(row[~found], minlength=batch.num_rows))), pa.int32())
+            rare = [pa.ListArray.from_arrays(bounds, pa.array(x[~found])) for x in (pairs, times)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), each(best[place] * often), each(n[place] * often), *rare], ["row", "n_best", "count_sum", "pairs", "times"])
+
+    return aligned.select("row", "pairs", "times").mapInArrow(run, "row long, n_best long, count_sum long, pairs array<long>, times array<long>")
 
 
 def align(docs: DataFrame, byte_level: str, sentences: bytes, groups_column: bool = True) -> DataFrame:
@@ -282,47 +308,15 @@ def align(docs: DataFrame, byte_level: str, sentences: bytes, groups_column: boo
     has zeros and an empty string.  Repeated rows each give a row and count as
     documents of their own.
     """
-    counts = stored(pair_counts(docs, byte_level, sentences), "pair-counts")
+    aligned = stored(_tokenized(docs, byte_level, sentences, groups_column), "alignments")
+    counts = stored(pair_counts(aligned), "pair-counts")
     is_common = most_frequent(counts, COMMON_PAIRS)
-    common = counts.filter(is_common).select("pair", "n", "best").toArrow().to_pandas().sort_values("pair")
-    table = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_level, sentences)
-        known, n, best = table.value
-        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
-            sizes, groups, links = align_texts(batch.column("text"), aligner)
-            place = np.minimum(np.searchsorted(known, links.pairs), max(len(known) - 1, 0))
-            found = known[place] == links.pairs if len(known) else np.zeros(len(links.pairs), bool)
-            value = np.where(found, n[place], 0) if len(known) else np.zeros(len(found), np.int64)
-            top = found & best[place] if len(known) else found
-            each = lambda values: pa.array(np.bincount(links.row, values[links.pair] * links.times, batch.num_rows).astype(np.int64))
-            rare = ~found[links.pair]
-            bounds = pa.array(np.append(0, np.cumsum(np.bincount(links.row[rare], minlength=batch.num_rows))), pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(x[rare])) for x in (links.pairs[links.pair], links.times)]
-            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, sizes.T), each(top), each(value), pa.array(digests), *lists]
-            if groups_column:
-                columns.append(pa.array(groups, pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare", "times", *["groups"] * groups_column]
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {doc_id}, " + ", ".join(f"{x} long" for x in names[2:8]) + ", groups_sha256 string, rare array<long>, times array<long>" + ", groups string" * groups_column
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    aligned = stored(rows.mapInArrow(run, schema), "alignments")
-    rare = aligned.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("pair"), "x.times")
-    added = rare.join(counts.filter(~is_common), "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("n") * F.col("times")).alias("more")
-    )
-    return aligned.join(added, "row", "left").select(
-        "doc_id",
-        *names[2:6],
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"),
-        "groups_sha256",
-        *["groups"] * groups_column,
-    )
+    valued = stored(_valued(aligned, counts.filter(is_common)), "valued")
+    rare = valued.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("row", F.col("x.pairs").alias("pair"), "x.times")
+    best = F.when(F.col("best"), F.col("times")).otherwise(0)
+    rest = rare.join(counts.filter(~is_common), "pair").select("row", best.alias("n_best"), (F.col("n") * F.col("times")).alias("count_sum"))
+    totals = valued.select(*rest.columns).unionByName(rest).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return aligned.join(totals, "row").select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256", *["groups"] * groups_column)
 
 
 def read_model(path: str | None = None) -> bytes:
