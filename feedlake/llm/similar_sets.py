@@ -223,8 +223,31 @@ def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> D
     return a.join(b, near).select(col("a.entries").alias("x"), col("b.entries").alias("y")).mapInArrow(run, "src long, dst long").distinct()
 
 
+def _both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each of ``pairs`` (src, dst) with x and y, the ``value`` of either end in ``values`` (c, value)."""
+    ends = sent_if_small(pairs)
+    left = values.withColumnsRenamed({"c": "src", "value": "x"}).join(ends, "src")
+    right = values.withColumnsRenamed({"c": "dst", "value": "y"}).join(ends, "dst")
+    return left.join(right, ["src", "dst"])
+
+
+def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose first shingles rule out a link.
+
+    If two sets share m shingles, all but k - 1 of these may lie behind the
+    first |set| - m + k ones of either set.  So the first shingles, of which
+    the index only needs one in common, must share as many as they exceed that
+    limit by.
+    """
+    both = _both_ends(pairs, classes.select("c", F.struct("n", "first").alias("value")))
+    shared = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    least = F.least(*[F.size(f"{v}.first") - F.col(f"{v}.n") + shared for v in ("x", "y")])
+    return both.filter(F.size(F.array_intersect("x.first", "y.first")) >= least).select("src", "dst")
+
+
 def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose whole sets have 100 * intersection >= percent * union."""
+    pairs = stored(plausible(pairs, classes, percent), "plausible")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -239,9 +262,8 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     wanted = stored(classes.select("c", "lead", "set_id").join(ends, "c"), "wanted")
     texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(sent_if_small(wanted), "lead")
     sets = stored(texts.select("c", "set_id", "text").mapInArrow(run, "c long, shingles array<long>"), "shingles")
-    both = pairs.join(sets.select(F.col("c").alias("src"), F.col("shingles").alias("a")), "src").join(sets.select(F.col("c").alias("dst"), F.col("shingles").alias("b")), "dst")
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.filter(shared * (100 + percent) >= percent * (F.size("a") + F.size("b"))).select("src", "dst")
+    shared = F.size(F.array_intersect("x", "y"))
+    return _both_ends(pairs, sets.withColumnRenamed("shingles", "value")).filter(shared * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("src", "dst")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
