@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,48 @@ def append_distinct(spark: SparkSession, name: str, df: DataFrame) -> None:
     append(spark, name, df.distinct())
 
 
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
+def not_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One copy of each distinct row of ``batch`` that ``stored`` lacks; NULL equals NULL and NaN equals NaN.
+
+    A bit filter over the batch keeps most stored rows out of the exact
+    comparison: every batch row sets one of 64 bits of a word, picked by its
+    hash, and stored rows whose bit isn't set are dropped where they are read.
+    There are about 16 bits for each batch row, so few others pass.  Spark sends
+    the words to all tasks if they are few enough and shuffles hashes otherwise.
+    """
+    columns = batch.columns
+    rows = batch.distinct().withColumn("_hash", _row_hash(columns)).checkpoint()
+    words = max(1, rows.count() // 4)
+    word, bit = F.pmod(F.col("_hash"), F.lit(words)), F.pmod(F.shiftright("_hash", 40), F.lit(64)).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_mask")
+    filled = rows.groupBy(word.alias("_word")).agg(mask)
+    candidates = stored.select(*columns).withColumn("_hash", _row_hash(columns)).withColumn("_word", word).join(filled, "_word")
+    candidates = candidates.filter(F.call_function("getbit", F.col("_mask"), bit) == 1)
+    # Equal rows group together, NULL and NaN included; a row counts if only the batch has it.
+    both = rows.select(*columns, F.lit(False).alias("_old")).unionByName(candidates.select(*columns, F.lit(True).alias("_old")))
+    return both.groupBy(*columns).agg(F.max("_old").alias("_old")).filter("NOT _old").select(*columns)
+
+
+def append_missing(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Append one copy of each distinct row of ``df`` that the table doesn't hold yet, in one commit.
+
+    Appending a batch again, also after a failure halfway, stores nothing
+    twice.  Stored rows stay as they are.
+    """
+    schema = table_schema(spark, name)
+    # The rows to add are settled before the table that they were compared with grows.
+    append(spark, name, not_stored(spark.table(name), conform(df, schema)).checkpoint())
+
+
+def current_version(spark: SparkSession, name: str) -> DataFrame:
+    """The table's rows as they are now, readable also after ``replace``."""
+    return spark.read.schema(table_schema(spark, name)).parquet(table_location(spark, name))
+
+
 def replace(spark: SparkSession, name: str, df: DataFrame, compression: str | None = None) -> None:
     """Replace a table's rows in one commit.
 
