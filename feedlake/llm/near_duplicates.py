@@ -6,17 +6,17 @@ minimum hashes, one for each tree of the forest.  Sorting all keys of a tree
 puts similar classes side by side: the longer the common prefix, the more
 similar.  Each class is paired with its next neighbours in every order, so
 the depth at which two classes meet adapts to how crowded their region is,
-and the number of pairs stays in proportion to the number of classes.
+and the number of pairs stays in proportion to the number of classes.  Pairs
+are links only if their full sets are similar enough.
 
-Pairs are links only if their full sets are similar enough.  In a crowded
-region copies of one original may be similar to it but not to each other.  A
-rejected pair between two groups therefore leads to another comparison, of
-each side with the best-connected class of the other group, until no such
-comparison finds a new link.
+Where more classes share a prefix than are paired, a similar one may lie
+beyond the next neighbours in all orders.  The classes of such crowded
+regions are marked, and joined exactly through their rarest shingles.
 """
 
 from __future__ import annotations
 
+import hashlib
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.storage import stored
-from feedlake.llm.words import mix, range_hashes, split_words, text_slices
+from feedlake.llm.similar_sets import class_groups, linked_sets, profiles
+from feedlake.llm.storage import sent_if_small, stored
+from feedlake.llm.words import mix, shingles, text_slices
 from feedlake.operators.graph import connected_components
 
 TREES = 16
@@ -36,30 +37,6 @@ NEIGHBOURS = 2
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct shingles of each text, sorted, and where each text's begin and end.
-
-    Letters A-Z count as a-z.  A text with fewer than ``size`` words has its
-    whole sequence as its one shingle, and one without words has none.
-    """
-    words = split_words(texts)
-    hashes = words.hashes(fold_case=True)
-    starts = words.window_starts(size)
-    ends = starts + size
-    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
-    starts, ends = np.append(starts, words.first[short]), np.append(ends, words.first[short + 1])
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], ends[order]
-    value = range_hashes(hashes, starts, ends)
-    row = words.row[starts]
-    order = np.lexsort((value, row))
-    value, row = value[order], row[order]
-    new = np.ones(len(value), bool)
-    new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
-    value, row = value[new], row[new]
-    return value, np.searchsorted(row, np.arange(len(texts) + 1))
-
-
 def _binary(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
@@ -95,7 +72,8 @@ def forest_neighbours(classes: DataFrame, least_similarity: float) -> DataFrame:
 
     ``classes`` has (lead, n_shingles, signature).  Neighbours count if their
     keys share ``LEAST_DEPTH`` hashes at least and their set sizes allow the
-    wanted similarity.
+    wanted similarity.  A class with even more such neighbours than are paired
+    is also returned as a pair with itself.
     """
     width = 4 * DEPTH
     keys = classes.select(
@@ -104,13 +82,14 @@ def forest_neighbours(classes: DataFrame, least_similarity: float) -> DataFrame:
 
     def pairs(tree, key, lead, size) -> pa.RecordBatch:
         src, dst = [lead[:0]], [lead[:0]]
-        for step in range(1, NEIGHBOURS + 1):
+        for step in range(1, NEIGHBOURS + 2):
             if len(lead) > step:
                 near = (tree[step:] == tree[:-step]) & (key[step:, :LEAST_DEPTH] == key[:-step, :LEAST_DEPTH]).all(axis=1)
                 a, b = size[step:], size[:-step]
                 near &= np.minimum(a, b) >= least_similarity * np.maximum(a, b)
-                src.append(lead[:-step][near])
-                dst.append(lead[step:][near])
+                ends = lead[:-step][near], lead[step:][near]
+                src.append(ends[0] if step <= NEIGHBOURS else np.concatenate(ends))
+                dst.append(ends[1] if step <= NEIGHBOURS else np.concatenate(ends))
         a, b = np.concatenate(src), np.concatenate(dst)
         none = pa.nulls(len(a))
         return pa.RecordBatch.from_arrays(
@@ -129,11 +108,11 @@ def forest_neighbours(classes: DataFrame, least_similarity: float) -> DataFrame:
                 batch.column("n_shingles").to_numpy(),
             ]
             if last is None:
-                yield border(own, slice(0, NEIGHBOURS))
+                yield border(own, slice(0, NEIGHBOURS + 1))
             else:
                 own = [np.concatenate([a, b]) for a, b in zip(last, own)]
             yield pairs(*own)
-            last = [x[-NEIGHBOURS:] for x in own]
+            last = [x[-NEIGHBOURS - 1 :] for x in own]
         if last is not None:
             yield border(last, slice(None))
 
@@ -147,44 +126,7 @@ def forest_neighbours(classes: DataFrame, least_similarity: float) -> DataFrame:
     # A few rows from both ends of each sorted partition, whose neighbours may lie in the next one.
     ends = found.filter("dst IS NULL").select("tree", "key", F.col("src").alias("lead"), "n_shingles").distinct()
     across = ends.coalesce(1).sortWithinPartitions("tree", "key", "lead").mapInArrow(run, schema)
-    return found.unionByName(across).filter("dst IS NOT NULL AND src != dst").select("src", "dst").distinct()
-
-
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """lead and the sorted shingle hashes, as 64-bit integers, of documents."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            value, first = shingles(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([batch.column("lead"), _binary(value.tobytes(), 8 * first)], ["lead", "shingles"])
-
-    return docs.mapInArrow(run, "lead long, shingles binary")
-
-
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``linked``: whether 100 * intersection >= percent * union for the full sets of each pair."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                both = int(np.count_nonzero(y[at] == x))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), pa.array(linked, pa.bool_())], ["src", "dst", "linked"])
-
-    left = sets.select(F.col("lead").alias("src"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("lead").alias("dst"), F.col("shingles").alias("b"))
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long, linked boolean")
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    """lead, component and hub (the member with most links) of every linked class."""
-    degree = links.select(F.explode(F.array("src", "dst")).alias("lead")).groupBy("lead").count()
-    members = connected_components(links).withColumnRenamed("v", "lead").join(degree, "lead")
-    hubs = members.groupBy("component").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("hub"))
-    return members.join(hubs, "component").select("lead", "component", "hub")
+    return found.unionByName(across).filter("dst IS NOT NULL").select("src", "dst").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,28 +143,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     all_docs = stored(signatures(docs, shingle_words), "signatures")
     named = all_docs.filter("doc_id IS NOT NULL AND n_shingles > 0")
     leads = named.groupBy("set_id").agg(F.min("doc_id").alias("lead"))
-    heads = named.join(leads, "set_id").filter("doc_id = lead").dropDuplicates(["set_id"]).select("lead", "n_shingles", "signature")
-    pairs = stored(forest_neighbours(heads, percent / 100), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("lead")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(wanted, "lead", "left_semi")
-    sets = stored(shingle_sets(texts, shingle_words).dropDuplicates(["lead"]), "shingles")
-
-    results = stored(compared(pairs, sets, percent), "compared")
-    tried, links = results.select("src", "dst"), results.filter("linked").select("src", "dst")
-    while True:
-        groups = stored(_groups(links), "groups")
-        side = lambda name: wanted.join(groups, "lead", "left").select(
-            F.col("lead").alias(name), F.coalesce("component", "lead").alias(f"{name}_group"), F.coalesce("hub", "lead").alias(f"{name}_hub")
-        )
-        apart = tried.join(side("src"), "src").join(side("dst"), "dst").filter("src_group != dst_group")
-        more = apart.select(F.explode(F.array(F.struct("src", F.col("dst_hub").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("src_hub").alias("dst")))).alias("x"))
-        more = more.select(F.least("x.src", "x.dst").alias("src"), F.greatest("x.src", "x.dst").alias("dst")).distinct().join(tried, ["src", "dst"], "left_anti")
-        results = stored(compared(more, sets, percent), "compared")
-        found = results.filter("linked").select("src", "dst")
-        if found.isEmpty():
-            break
-        tried, links = tried.unionByName(results.select("src", "dst")), links.unionByName(found)
+    heads = named.join(leads, "set_id").filter("doc_id = lead").dropDuplicates(["set_id"]).select("lead", "set_id", "n_shingles", "signature")
+    found = stored(forest_neighbours(heads, percent / 100), "pairs")
+    crowded = stored(found.filter("src = dst").select(F.col("src").alias("lead")), "crowded")
+    inside = lambda end: crowded.select(F.col("lead").alias(end), F.lit(True).alias(f"{end}_crowded"))
+    pairs = found.filter("src != dst").join(inside("src"), "src", "left").join(inside("dst"), "dst", "left")
+    pairs = stored(pairs.filter("src_crowded IS NULL OR dst_crowded IS NULL").select("src", "dst"), "apart")
+    classes = heads.select(F.col("lead").alias("c"), "lead", "set_id")
+    links = linked_sets(pairs, classes, docs, shingle_words, percent)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(sent_if_small(crowded), "lead").withColumnRenamed("lead", "doc_id")
+    among = profiles(texts, shingle_words, percent).select(F.col("doc_id").alias("c"), F.col("doc_id").alias("lead"), "set_id", F.col("n_shingles").alias("n"), "first")
+    groups = class_groups(stored(among.join(classes.select("c", "set_id"), ["c", "set_id"], "left_semi").dropDuplicates(["c"]), "classes"), docs, shingle_words, percent)
+    links = links.unionByName(groups.select(F.col("c").alias("src"), F.col("group").alias("dst")).filter("src != dst"))
+    groups = connected_components(links).withColumnRenamed("v", "lead")
 
     reached = leads.join(groups, "lead", "left").select("set_id", F.coalesce("component", "lead").alias("component_id"))
     rows = all_docs.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))

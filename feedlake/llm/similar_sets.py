@@ -26,9 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.near_duplicates import shingles
 from feedlake.llm.storage import sent_if_small, stored
-from feedlake.llm.words import SLICE_BYTES, most_frequent, text_slices
+from feedlake.llm.words import SLICE_BYTES, most_frequent, shingles, text_slices
 from feedlake.operators.graph import connected_components
 
 #: Shingles that texts near each other share; they only set the order, so any number gives right results.
@@ -245,9 +244,11 @@ def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.size(F.array_intersect("x.first", "y.first")) >= least).select("src", "dst")
 
 
-def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose whole sets have 100 * intersection >= percent * union."""
-    pairs = stored(plausible(pairs, classes, percent), "plausible")
+def linked_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (src, dst) whose whole sets have 100 * intersection >= percent * union.
+
+    ``classes`` (c, lead, set_id) tells which document has the set of a class.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -266,6 +267,25 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return _both_ends(pairs, sets.withColumnRenamed("shingles", "value")).filter(shared * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("src", "dst")
 
 
+def class_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """c and group, the least class that links reach, for every class with a link.
+
+    ``classes`` is a stored table of c, lead (the document with the set),
+    set_id, n (shingles) and first (the rarest ones).
+    """
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return linked_sets(stored(plausible(pairs, classes, percent), "plausible"), classes, docs, size, percent)
+
+    index = classes.select("c", "n", F.posexplode("first").alias("at", "token")).select("token", "c", "n", F.col("at").cast("long").alias("at"))
+    lists = stored(shared_lists(index), "shared")
+    tried = stored(leader_pairs(lists, percent), "leader-pairs")
+    groups = connected_components(links(tried))
+    others = stored(pairs_between_groups(lists, groups, percent).join(tried, ["src", "dst"], "left_anti"), "other-pairs")
+    # Links between groups join these as wholes.
+    return connected_components(groups.select(F.col("v").alias("src"), F.col("component").alias("dst")).unionByName(links(others))).toDF("c", "group")
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Join documents with nearly the same shingles and return their groups.
 
@@ -282,17 +302,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     classes = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "first")).alias("x"))
     classes = stored(classes.select(F.monotonically_increasing_id().alias("c"), "set_id", F.col("x.doc_id").alias("lead"), F.col("x.n_shingles").alias("n"), "x.first"), "classes")
 
-    index = classes.select("c", "n", F.posexplode("first").alias("at", "token")).select("token", "c", "n", F.col("at").cast("long").alias("at"))
-    lists = stored(shared_lists(index), "shared")
-    tried = stored(leader_pairs(lists, percent), "leader-pairs")
-    groups = connected_components(linked(tried, classes, docs, shingle_words, percent))
-    others = stored(pairs_between_groups(lists, groups, percent).join(tried, ["src", "dst"], "left_anti"), "other-pairs")
-    of = lambda end: groups.select(F.col("v").alias(end), F.col("component").alias(f"{end}_group"))
-    more = linked(others, classes, docs, shingle_words, percent).join(of("src"), "src", "left").join(of("dst"), "dst", "left")
-    joined = connected_components(more.select(F.coalesce("src_group", "src").alias("src"), F.coalesce("dst_group", "dst").alias("dst")))
-
-    members = classes.select("c", "set_id", "lead").join(groups.withColumnRenamed("v", "c"), "c", "left").withColumn("group", F.coalesce("component", "c"))
-    members = members.drop("component").join(joined.withColumnRenamed("v", "group"), "group", "left").withColumn("group", F.coalesce("component", "group"))
+    members = classes.select("c", "set_id", "lead").join(class_groups(classes, docs, shingle_words, percent), "c", "left").withColumn("group", F.coalesce("group", "c"))
     least = members.groupBy("group").agg(F.min("lead").alias("component_id"), F.count("*").alias("classes"))
     # Only classes that are linked with others need more than their own smallest id.
     reached = members.join(least.filter("classes > 1"), "group", "left").select("set_id", F.coalesce("component_id", "lead").alias("component_id"))

@@ -1,4 +1,4 @@
-"""The exact similarity join against comparing all pairs."""
+"""The exact similarity join and near-duplicate groups against comparing all pairs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from feedlake.llm import similar_sets
+from feedlake.llm import near_duplicates, similar_sets
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -61,5 +61,14 @@ def test_groups_equal_comparing_all_pairs(spark, size, percent, block, monkeypat
     assert sorted(map(tuple, got), key=str) == _expected(rows, size, percent)
 
 
+@pytest.mark.parametrize(("size", "percent"), [(4, 80), (3, 70)])
+def test_near_duplicates_in_crowded_regions_equal_comparing_all_pairs(spark, size, percent):
+    rows = _texts(size + 10)
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA).repartition(6)
+    got = near_duplicates.near_duplicates(docs, size, percent).collect()
+    assert sorted([(r.doc_id, r.n_shingles, r.component_id) for r in got], key=str) == _expected(rows, size, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+
+
 def test_empty_table(spark):
     assert similar_sets.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
