@@ -26,7 +26,8 @@ PRIOR_WORDS = 100.0
 PRIOR_EACH = 0.5
 #: Twice the log of the likelihood ratio; a word that is no sign of toxicity reaches it once in about 30,000 times.
 LEAST_RATIO = 16.0
-MOST_WORDS = 1 << 16
+#: Labelled documents that a model is learned from at most.
+MOST_LABELS = 1 << 18
 PENALTY = 0.5
 TOXIC_SCORE = 0.7
 
@@ -40,15 +41,31 @@ class Model(NamedTuple):
     prior_odds: float
 
 
-def train(labelled: DataFrame) -> Model:
-    """Learn from ``labelled`` (text, toxic 0 or 1).  Keeps the ``MOST_WORDS`` clearest toxic words.
+def learnable(labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
+    """doc_id and toxic of labels that are 0 or 1 and not held out.
+
+    If there are more than ``most``, about so many are taken, picked by a hash
+    of doc_id.
+    """
+    known = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").filter(~held_out())
+    share = most / max(known.count(), 1)
+    return known if share >= 1 else known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn toxic words from the documents (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
     A text counts once, however many copies of it are labelled, and so does a
     word within a text.  The test holds for words that no clean text has.
+    ``labels`` has a bounded number of rows (see ``learnable``), so it is sent to
+    the texts, which stay where they are.
     """
-    labelled = labelled.withColumn("key", F.xxhash64("text")).dropDuplicates(["key", "toxic"])
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    found = texts.join(F.broadcast(labels), "doc_id").groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    once = stored(found, "labelled")
+    sizes = {r["toxic"]: r["n"] for r in once.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     odds = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5)
+    labelled = texts.join(F.broadcast(once), ["doc_id", "key"])
     counts = word_counts(labelled, F.col("toxic"), word_bytes=LETTER_BYTES, once=True)
     of = lambda label: F.sum(F.when(F.col("group") == label, F.col("n")).otherwise(0))
     table = counts.groupBy("word").agg(of("1").alias("toxic"), of("0").alias("clean"))
@@ -64,8 +81,6 @@ def train(labelled: DataFrame) -> Model:
         .withColumn("score", F.log(a / (n1 + all_prior - a + 1)) - F.log(b / (n0 + all_prior - b + 1)))
         .withColumn("ratio", 2 * (part(F.col("toxic"), n1) + part(F.col("clean"), n0)))
         .filter((F.col("score") > 0) & (F.col("ratio") >= LEAST_RATIO))
-        .orderBy(F.desc("ratio"), "word")
-        .limit(MOST_WORDS)
         .select("word", "score", "chance")
         .toPandas()
     )
@@ -92,26 +107,27 @@ def segments(at: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, float]]
 
     ``at`` and ``scores`` are the places and scores of the words that score
     above zero; each word between them costs ``PENALTY``.  A new word joins
-    the segments before it as long as that raises their score, so each
-    segment is looked at a constant number of times.
+    the segments before it as long as that raises their score.  Each segment
+    keeps a link to the last one before it that starts from a lower total, so
+    none is passed over twice and the work grows with the number of words.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total after it
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before it, total after it, link
     total, last = 0.0, -1
     for i, score in zip(at.tolist(), scores.tolist()):
         total -= PENALTY * (i - last - 1)
         first, before = i, total
         total, last = total + score, i
-        kept = len(found)
+        lower = len(found) - 1
         while True:
-            while kept and found[kept - 1][2] >= before:
-                kept -= 1
-            if not kept or found[kept - 1][3] >= total:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            kept -= 1
-            first, before = found[kept][0], found[kept][2]
-            del found[kept:]
-        found.append((first, i, before, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+            first, _, before, _, link = found[lower]
+            del found[lower:]
+            lower = link
+        found.append((first, i, before, total, lower))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -155,14 +171,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and toxic of the labelled documents that may be learned from."""
-    known = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").filter(~held_out())
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
-
-
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all ``documents`` under ``root``, learned from those of ``labels`` that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    model = train(labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    model = train(docs, learnable(spark.read.parquet(f"{root}/labels.parquet")))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted", "passages")

@@ -99,10 +99,15 @@ def test_masking_keeps_rows_and_columns(spark, docs):
     assert secret_spans.masked(docs).count() == len(ROWS) and secret_spans.masked(docs).columns == docs.columns
 
 
+def _trained(spark, labelled):
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled)], "doc_id long, text string, toxic int")
+    return toxicity.train(rows, rows.select("doc_id", "toxic"))
+
+
 def test_toxic_words_are_found_in_long_texts(spark, docs, none):
     # Made-up labels: texts with the word "vile" are toxic.
     labelled = [(f"{PROSE} {i} vile", 1) for i in range(40)] + [(f"{PROSE} {i}", 0) for i in range(200)]
-    model = toxicity.train(spark.createDataFrame(labelled, "text string, toxic int"))
+    model = _trained(spark, labelled)
     new = spark.createDataFrame([(1, f"{PROSE} Vile! {PROSE}"), (2, PROSE), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.predicted for r in toxicity.score(new, model).collect()} == {1: 1, 2: 0, 3: 0}
     assert toxicity.score(docs, model).count() == len(ROWS)
@@ -112,7 +117,7 @@ def test_rare_toxic_words_are_learned(spark):
     # Made-up labels: each of five invented insults is in eight toxic texts and in no clean one.
     insults = ["vileling", "scumlet", "trashkin", "idiotron", "foulster"]
     labelled = [(f"{PROSE} {i} {insults[i % 5]}", 1) for i in range(40)] + [(f"{PROSE} {i}", 0) for i in range(400)]
-    model = toxicity.train(spark.createDataFrame(labelled, "text string, toxic int"))
+    model = _trained(spark, labelled)
     new = spark.createDataFrame([(i, f"you {x} and {x}") for i, x in enumerate([*insults, "river"])], "doc_id long, text string")
     assert {r.doc_id for r in toxicity.score(new, model).collect() if r.passages} == set(range(5))
 
