@@ -20,7 +20,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents predicted to be toxic, learning from ``labels`` under ``root``."""
-    model = toxicity.train(toxicity.labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    model = toxicity.train(docs, toxicity.learnable(spark.read.parquet(f"{root}/labels.parquet")))
     return _without(docs, toxicity.score(docs, model).filter("predicted = 1"))
 
 
