@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = linked_sets(pairs, classes, docs, shingle_words, percent)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(sent_if_small(crowded), "lead").withColumnRenamed("lead", "doc_id")
-    among = profiles(texts, shingle_words, percent).select(F.col("doc_id").alias("c"), F.col("doc_id").alias("lead"), "set_id", F.col("n_shingles").alias("n"), "first")
+    among = profiles(texts, shingle_words, percent).select(F.col("doc_id").alias("c"), F.col("doc_id").alias("lead"), "set_id", F.col("n_shingles").alias("n"), "first", "bits")
     groups = class_groups(stored(among.join(classes.select("c", "set_id"), ["c", "set_id"], "left_semi").dropDuplicates(["c"]), "classes"), docs, shingle_words, percent)
     links = links.unionByName(groups.select(F.col("c").alias("src"), F.col("group").alias("dst")).filter("src != dst"))
     groups = connected_components(links).withColumnRenamed("v", "lead")

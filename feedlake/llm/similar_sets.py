@@ -34,8 +34,9 @@ from feedlake.operators.graph import connected_components
 COMMON_SHINGLES = 1 << 20
 LEAST_REPEATS = 3
 BLOCK = 128
-COMPARED = 1 << 21
-_ENTRY = np.dtype([("c", "<i8"), ("component", "<i8"), ("n", "<i8"), ("at", "<i8")])
+COMPARED = 1 << 20
+#: A class in a list: its first shingles also set one of 256 bits each.
+_ENTRY = np.dtype([("c", "<i8"), ("component", "<i8"), ("n", "<i8"), ("at", "<i8"), ("bits", "<u8", 4)])
 
 
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +59,13 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return value[order], table["n"].to_numpy(np.int64)[order]
 
 
+def n_first(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first shingles a set of n has to list, to share one of them with every set that it is linked with."""
+    return n + percent * n // -100 + 1
+
+
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets) and first: the rarest shingles, of which similar sets share one."""
+    """doc_id, n_shingles, set_id (equal for equal sets), first (the rarest shingles, of which similar sets share one) and their bits."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,23 +74,27 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             value, first = shingles(batch.column("text"), size)
             sizes, data = np.diff(first), value.tobytes()
             sets = [hashlib.blake2b(data[8 * a : 8 * b], digest_size=16).digest() for a, b in zip(first, first[1:])]
-            wanted = np.where(100 * sizes >= percent * (sizes + 1), sizes + percent * sizes // -100 + 1, 0)
+            wanted = np.where(100 * sizes >= percent * (sizes + 1), n_first(sizes, percent), 0)
             place = np.minimum(np.searchsorted(known, value), max(len(known) - 1, 0))
             times = np.where(known[place] == value, n[place], 0) if len(known) else np.zeros(len(value), np.int64)
             order = np.lexsort((value, times, np.repeat(np.arange(len(sizes)), sizes)))
             early = np.arange(len(value)) - np.repeat(first[:-1], sizes) < np.repeat(wanted, sizes)
-            bounds = pa.array(np.append(0, np.cumsum(wanted)), pa.int32())
+            bounds, rarest = pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), value[order][early]
+            bits = np.zeros((len(sizes), 4), np.uint64)
+            row, bit = np.repeat(np.arange(len(sizes)), wanted), rarest & np.uint64(255)
+            np.bitwise_or.at(bits, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(sets, pa.binary()),
-                    pa.ListArray.from_arrays(bounds, pa.array(value[order][early].view(np.int64))),
+                    pa.ListArray.from_arrays(bounds, pa.array(rarest.view(np.int64))),
+                    pa.array([b.tobytes() for b in bits], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "first"],
+                ["doc_id", "n_shingles", "set_id", "first", "bits"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id binary, first array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id binary, first array<long>, bits binary")
 
 
 def _can_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -147,8 +157,48 @@ def leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("c", "leader").alias("src"), F.greatest("c", "leader").alias("dst")).distinct()
 
 
-def _blocks(entries: DataFrame) -> DataFrame:
-    """Lists cut into blocks of neighbouring entries, each with the bounds of its components, sizes and places."""
+def _can_match(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two entries of a list belong to different groups and can still be linked.
+
+    Linked sets have so many of their first shingles in common (see
+    ``plausible``) that the other first ones are few.  A bit that only one of
+    them has set stands for at least one of these.
+    """
+    shared = -(-percent * (x["n"] + y["n"]) // (100 + percent))
+    can = (x["component"] != y["component"]) & (np.minimum(x["n"] - x["at"], y["n"] - y["at"]) >= shared)
+    at = np.flatnonzero(can)
+    a, b = x[at], y[at]
+    first_a, first_b = (n_first(v["n"], percent) for v in (a, b))
+    common = shared[at] + np.minimum(first_a - a["n"], first_b - b["n"])
+    others = lambda v, w: np.bitwise_count(v["bits"] & ~w["bits"]).sum(axis=1, dtype=np.int64)
+    can[at] = (others(a, b) <= first_a - common) & (others(b, a) <= first_b - common)
+    return can
+
+
+def _matches(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes that can match between the entries x and y of each pair of blocks, which have these sizes."""
+    first_x, first_y, work = np.cumsum(n_x) - n_x, np.cumsum(n_y) - n_y, np.cumsum(n_x * n_y)
+    at = 0
+    while at < len(n_x):
+        before = work[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(work, before + COMPARED, side="right")))
+        size = (n_x * n_y)[at:to]
+        each = np.arange(work[to - 1] - before) - np.repeat(work[at:to] - size - before, size)
+        per, start_x, start_y = (np.repeat(v[at:to], size) for v in (n_y, first_x, first_y))
+        i, j = start_x + each // per, start_y + each % per
+        differ = x["component"][i] != y["component"][j]
+        a, b = x[i[differ]], y[j[differ]]
+        can = _can_match(a, b, percent)
+        yield np.minimum(a["c"][can], b["c"][can]), np.maximum(a["c"][can], b["c"][can])
+        at = to
+
+
+def _blocks(entries: DataFrame, percent: int) -> DataFrame:
+    """Lists cut into blocks of neighbouring entries: pairs (src, dst) that can match within a block, and blocks.
+
+    Only blocks whose list may go on elsewhere are returned, each with the
+    bounds of its components, sizes and places.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,43 +206,43 @@ def _blocks(entries: DataFrame) -> DataFrame:
                 continue
             token = batch.column("token").to_numpy()
             own = np.empty(len(token), _ENTRY)
-            for name in _ENTRY.names:
+            for name in ("c", "component", "n", "at"):
                 own[name] = batch.column(name).to_numpy()
+            own["bits"] = np.frombuffer(b"".join(batch.column("bits").to_pylist()), "<u8").reshape(-1, 4)
             new = np.append(True, token[1:] != token[:-1])
             start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             cut = np.flatnonzero((np.arange(len(token)) - start) % BLOCK == 0)
-            least = lambda x: pa.array(np.minimum.reduceat(x, cut))
-            most = lambda x: pa.array(np.maximum.reduceat(x, cut))
-            bounds = pa.py_buffer((_ENTRY.itemsize * np.append(cut, len(token))).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(token[cut]),
-                    least(own["component"]),
-                    most(own["component"]),
-                    least(own["n"]),
-                    most(own["n"]),
-                    most(own["n"] - own["at"]),
-                    pa.Array.from_buffers(pa.binary(), len(cut), [None, bounds, pa.py_buffer(own.tobytes())]),
-                ],
-                names,
-            )
-
-    names = ["token", "from_component", "to_component", "from_n", "to_n", "rest", "entries"]
+            size = np.diff(np.append(cut, len(token)))
+            for src, dst in _matches(own, own, size, size, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), *[pa.nulls(len(src), t) for t in kinds]], names)
+
+            many = np.append(cut[1:] == start[cut[1:]], True)  # the next block opens another list
+            going_on = ~(many & (cut == start[cut])) | (token[cut] == token[0]) | (token[cut] == token[-1])
+            ends = np.append(cut, len(token))
+            kept = np.flatnonzero(going_on)
+            least, most = (lambda x, f=f: pa.array(f.reduceat(x, cut)[kept]) for f in (np.minimum, np.maximum))
+            held = pa.array([own[ends[k] : ends[k + 1]].tobytes() for k in kept], pa.binary())
+            component, n = own["component"], own["n"]
+            bounds = [pa.array(token[cut][kept]), least(component), most(component), least(n), most(n), most(n - own["at"])]
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(kept), pa.int64())] * 2, *bounds, held], names)
+
+    kinds = [pa.int64()] * 6 + [pa.binary()]
+    names = ["src", "dst", "token", "from_component", "to_component", "from_n", "to_n", "rest", "entries"]
     order = ["token", "component", "n", "at", "c"]
     return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, ", ".join(f"{x} long" for x in names[:-1]) + ", entries binary")
 
 
-def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(lists: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (src, dst) that share a list and can be linked, but belong to different groups (v, component)."""
-    rows = lists.select("token", "c", "n", "at").join(groups.withColumnRenamed("v", "c"), "c", "left")
-    rows = stored(rows.withColumn("component", F.coalesce("component", "c")), "lists")
-    mixed = rows.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("token")
-    blocks = stored(_blocks(rows.join(mixed, "token", "left_semi")).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    known = classes.select("c", "bits").join(groups.withColumnRenamed("v", "c"), "c", "left").withColumn("component", F.coalesce("component", "c"))
+    rows = lists.select("token", "c", "n", "at").join(known, "c")
+    found = stored(_blocks(rows, percent).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = found.filter("entries IS NOT NULL")
     a, b = blocks.alias("a"), blocks.alias("b")
     col = F.col
     near = (
         (col("a.token") == col("b.token"))
-        & (col("a.block") <= col("b.block"))
+        & (col("a.block") < col("b.block"))
         & ~((col("a.from_component") == col("b.to_component")) & (col("a.to_component") == col("b.from_component")))
         & (100 * col("a.to_n") >= percent * col("b.from_n"))
         & (100 * col("b.to_n") >= percent * col("a.from_n"))
@@ -203,23 +253,11 @@ def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> D
         for batch in batches:
             sides = [np.frombuffer(b"".join(batch.column(x).to_pylist()), _ENTRY) for x in ("x", "y")]
             sizes = [pc.binary_length(batch.column(x)).to_numpy().astype(np.int64) // _ENTRY.itemsize for x in ("x", "y")]
-            first = [np.cumsum(s) - s for s in sizes]
-            work = np.cumsum(sizes[0] * sizes[1])
-            at = 0
-            while at < batch.num_rows:
-                before = work[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(work, before + COMPARED, side="right")))
-                n_x, n_y = sizes[0][at:to], sizes[1][at:to]
-                each = np.arange(work[to - 1] - before) - np.repeat(work[at:to] - n_x * n_y - before, n_x * n_y)
-                per, start_x, start_y = (np.repeat(v, n_x * n_y) for v in (n_y, first[0][at:to], first[1][at:to]))
-                x, y = sides[0][start_x + each // per], sides[1][start_y + each % per]
-                can = np.minimum(x["n"] - x["at"], y["n"] - y["at"]) * (100 + percent) >= percent * (x["n"] + y["n"])
-                can &= x["component"] != y["component"]
-                a, b = x["c"][can], y["c"][can]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["src", "dst"])
-                at = to
-
-    return a.join(b, near).select(col("a.entries").alias("x"), col("b.entries").alias("y")).mapInArrow(run, "src long, dst long").distinct()
+            for src, dst in _matches(*sides, *sizes, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+
+    between = a.join(b, near).select(col("a.entries").alias("x"), col("b.entries").alias("y")).mapInArrow(run, "src long, dst long")
+    return found.filter("src IS NOT NULL").select("src", "dst").unionByName(between).distinct()
 
 
 def _both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -271,7 +309,7 @@ def class_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -
     """c and group, the least class that links reach, for every class with a link.
 
     ``classes`` is a stored table of c, lead (the document with the set),
-    set_id, n (shingles) and first (the rarest ones).
+    set_id, n (shingles), first (the rarest ones) and their bits.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -281,7 +319,7 @@ def class_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -
     lists = stored(shared_lists(index), "shared")
     tried = stored(leader_pairs(lists, percent), "leader-pairs")
     groups = connected_components(links(tried))
-    others = stored(pairs_between_groups(lists, groups, percent).join(tried, ["src", "dst"], "left_anti"), "other-pairs")
+    others = stored(pairs_between_groups(lists, classes, groups, percent).join(tried, ["src", "dst"], "left_anti"), "other-pairs")
     # Links between groups join these as wholes.
     return connected_components(groups.select(F.col("v").alias("src"), F.col("component").alias("dst")).unionByName(links(others))).toDF("c", "group")
 
@@ -299,8 +337,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     rows = stored(profiles(docs, shingle_words, percent), "profiles")
     named = rows.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "first")).alias("x"))
-    classes = stored(classes.select(F.monotonically_increasing_id().alias("c"), "set_id", F.col("x.doc_id").alias("lead"), F.col("x.n_shingles").alias("n"), "x.first"), "classes")
+    classes = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "first", "bits")).alias("x"))
+    classes = stored(classes.select(F.monotonically_increasing_id().alias("c"), "set_id", F.col("x.doc_id").alias("lead"), F.col("x.n_shingles").alias("n"), "x.first", "x.bits"), "classes")
 
     members = classes.select("c", "set_id", "lead").join(class_groups(classes, docs, shingle_words, percent), "c", "left").withColumn("group", F.coalesce("group", "c"))
     least = members.groupBy("group").agg(F.min("lead").alias("component_id"), F.count("*").alias("classes"))
