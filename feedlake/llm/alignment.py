@@ -33,12 +33,12 @@ from tokenizers import Tokenizer
 
 from feedlake.llm.bpe import read_tokenizer
 from feedlake.llm.storage import stored
-from feedlake.llm.words import SLICE_BYTES, most_frequent, text_bytes, text_slices
+from feedlake.llm.words import most_frequent, text_bytes, text_slices
 
 #: Most pairs of token ids that a task looks up on its own.
 COMMON_PAIRS = 1 << 19
-KNOWN_PIECES = 1 << 19
-KNOWN_BYTES = 1 << 25
+KNOWN_PIECES = 1 << 18
+KNOWN_BYTES = 1 << 24
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: First bytes of characters that are never white space: visible ASCII, and lead bytes of blocks without spaces.
 _VISIBLE = np.array([0x20 < b < 0x7F or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
@@ -257,7 +257,7 @@ def _tokenized(docs: DataFrame, byte_level: str, sentences: bytes, groups_column
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, sentences)
-        for batch in text_slices(batches, limit=2 * SLICE_BYTES):
+        for batch in text_slices(batches):
             sizes, groups, links = align_texts(batch.column("text"), aligner)
             bounds = pa.array(np.append(0, np.cumsum(np.bincount(links.row, minlength=batch.num_rows))), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (links.pairs[links.pair], links.times)]
