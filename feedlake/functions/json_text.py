@@ -25,7 +25,8 @@ def _member(text, name: str):
     if text is None:
         return None, None
     try:
-        value = json.loads(text)
+        # Only text is used of the values; Python refuses to convert integers of several thousand digits.
+        value = json.loads(text, parse_int=lambda digits: None)
     except (ValueError, RecursionError):
         return False, None
     if isinstance(value, dict):

@@ -178,3 +178,9 @@ def test_half_a_surrogate_pair_does_not_end_the_job(spark):
     texts = spark.createDataFrame([('{"channel": "a\\ud800"}',), ('{"channel": "b"}',)], "meta string")
     got = texts.select(json_channel("meta").alias("x")).select("x.ok", "x.channel").collect()
     assert [tuple(r) for r in got] == [(True, "a?"), (True, "b")]
+
+
+def test_long_integers_are_valid_json(spark):
+    texts = spark.createDataFrame([('{"channel": "a", "n": ' + "7" * 5000 + "}",), ('{"channel": 5}',), ("9" * 5000,)], "meta string")
+    got = texts.select(json_channel("meta").alias("x")).select("x.ok", "x.channel").collect()
+    assert [tuple(r) for r in got] == [(True, "a"), (True, None), (True, None)]
