@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -51,3 +52,10 @@ def test_time_filter_and_pruning_reach_the_scan(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThanOrEqual(event_ts" in scan and "LessThan(event_ts" in scan
     assert "meta" not in scan.split("ReadSchema:")[1] and "file_id" not in scan.split("ReadSchema:")[1]
+
+
+def test_conversion_is_short_enough_to_be_compiled(spark, sf001, capsys):
+    """The JVM only ever interprets methods of more than 8,000 bytes."""
+    tx.prepared(read_table(spark, sf001, "txn_feed")).explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
