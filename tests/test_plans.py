@@ -9,6 +9,7 @@ import pytest
 from table_helpers import table_root
 from pyspark.sql import functions as F
 
+from feedlake.functions import convert
 from feedlake.operators.intervals import ntz
 from feedlake.plans import analytics, loading, preparation, quality
 from feedlake.plans import transactions as tx
@@ -59,3 +60,10 @@ def test_conversion_is_short_enough_to_be_compiled(spark, sf001, capsys):
     tx.prepared(read_table(spark, sf001, "txn_feed")).explain("codegen")
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_plain_numbers_are_cast_without_rewriting_their_text(spark):
+    texts = spark.createDataFrame([("1.5",)], "x string")
+    for value in (convert.parse_double("x").value, convert.clean_integer("x").value):
+        plan = _plan(texts.select(value))
+        assert "coalesce(" in plan and "regexp_replace" not in plan.split("coalesce(")[1].split(",")[0]
