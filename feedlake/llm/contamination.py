@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.words import range_hashes, split_words, text_slices
+from feedlake.llm.words import SHORT_SLICE_BYTES, range_hashes, split_words, text_slices
 
 FEATURES = 1 << 15
 RANK = 128
@@ -72,7 +72,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURES + 1, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
             words = split_words(batch.column("text"))
             row, feature = words.row, _features(words.hashes(fold_case=True))
             for at in range(0, batch.num_rows, 256):
@@ -243,7 +243,7 @@ def _leaks_of(docs: DataFrame, items: list[Item], space: np.ndarray, weights: np
         (items, points, own, sequences), space, squares = shared.value
         owner = np.repeat(np.arange(len(items)), np.diff(own))
         block = max(1, min(PASSAGE_BLOCK, COSINE_BLOCK // max(1, len(points))))
-        for batch in text_slices(batches, limit=1 << 19):
+        for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
             words = split_words(batch.column("text"))
             hashes, rows = words.hashes(fold_case=True), []
             if len(hashes) and items:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.similar_sets import class_groups, linked_sets, profiles
 from feedlake.llm.storage import sent_if_small, stored
-from feedlake.llm.words import mix, shingles, text_slices
+from feedlake.llm.words import SHORT_SLICE_BYTES, mix, shingles, text_slices
 from feedlake.operators.graph import connected_components
 
 TREES = 16
@@ -45,7 +45,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets) and the minimum hashes of every document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
             value, first = shingles(batch.column("text"), size)
             counts = np.diff(first)
             full = np.flatnonzero(counts)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.storage import sent_if_small, stored
-from feedlake.llm.words import SLICE_BYTES, most_frequent, shingles, text_slices
+from feedlake.llm.words import SHORT_SLICE_BYTES, SLICE_BYTES, most_frequent, shingles, text_slices
 from feedlake.operators.graph import connected_components
 
 #: Shingles that texts near each other share; they only set the order, so any number gives right results.
@@ -48,7 +48,8 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2 * SLICE_BYTES):
-            value, n = np.unique(shingles(batch.column("text"), size)[0], return_counts=True)
+            parts = [shingles(part.column("text"), size)[0] for part in text_slices([batch], limit=SHORT_SLICE_BYTES)]
+            value, n = np.unique(np.concatenate(parts), return_counts=True)
             kept = n >= LEAST_REPEATS
             yield pa.RecordBatch.from_arrays([pa.array(value[kept].view(np.int64)), pa.array(n[kept])], ["shingle", "n"])
 
@@ -70,7 +71,7 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n = common.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
             value, first = shingles(batch.column("text"), size)
             sizes, data = np.diff(first), value.tobytes()
             sets = [hashlib.blake2b(data[8 * a : 8 * b], digest_size=16).digest() for a, b in zip(first, first[1:])]
@@ -289,7 +290,7 @@ def linked_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
             value, first = shingles(batch.column("text"), size)
             data = value.tobytes()
             digests = [hashlib.blake2b(data[8 * a : 8 * b], digest_size=16).digest() for a, b in zip(first, first[1:])]

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
-BLOCK_BYTES = 1 << 20
+#: For work that holds many arrays with an element for each word.
+SHORT_SLICE_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlake.llm import near_duplicates, similar_sets
@@ -72,3 +75,29 @@ def test_near_duplicates_in_crowded_regions_equal_comparing_all_pairs(spark, siz
 
 def test_empty_table(spark):
     assert similar_sets.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+class _Rows:
+    """Stands in for documents and hands back the function that tasks run."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_signatures_take_little_memory_beside_their_texts():
+    rng = np.random.default_rng(1)
+    # Made-up words, 4 MB in all.
+    texts = [" ".join(map(str, rng.integers(0, 100_000, 350).tolist())) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    run = near_duplicates.signatures(_Rows(), 5)
+    assert sum(x.num_rows for x in run([batch])) == len(texts)
+    tracemalloc.start()
+    try:
+        for _ in run([batch]):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
