@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from feedlake.llm.storage import stored
 from feedlake.llm.words import Words, range_hashes, split_words, text_slices
 
-SHARD_DOCUMENTS = 4096
+SHARD_DOCUMENTS = 1024
+#: Windows that are searched at a time for their least phrase, since each is copied for it.
+SEARCHED_WINDOWS = 1 << 14
 #: Phrases of one automaton; three characters of seven bits can name all their words.
 AUTOMATON_PHRASES = 1 << 16
 
@@ -45,8 +47,9 @@ def picked_phrases(words: Words, hashes: np.ndarray, window: int) -> tuple[np.nd
     opens = words.window_starts(window)
     if not len(opens):
         return opens, value[:0]
-    inside = np.lib.stride_tricks.sliding_window_view(at, window - size + 1)[opens]
-    picked = np.unique(opens + inside.argmin(axis=1))
+    inside = np.lib.stride_tricks.sliding_window_view(at, window - size + 1)
+    parts = np.split(opens, np.arange(SEARCHED_WINDOWS, len(opens), SEARCHED_WINDOWS))
+    picked = np.unique(np.concatenate([part + inside[part].argmin(axis=1) for part in parts]))
     return picked, at[picked]
 
 
