@@ -23,12 +23,14 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm.words import text_slices
 
-CACHED_WORDS = 1 << 19
+#: Pieces and words whose ids a task remembers; a million of them take about 300 MB.
+CACHED_PIECES = 1 << 17
 #: Marks the first piece of a text, which no space precedes.  A lone surrogate is never part of a text.
 HEAD = "\ud800"
 LOCKSTEP_BYTES = 64
@@ -216,19 +218,21 @@ class Vocabulary:
 class RecentIds(dict):
     """Ids by word.  When full, it forgets the words that came in one batch only."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHED_PIECES):
         super().__init__()
-        self.encode, self.again = encode, set()
+        self.encode, self.most, self.again = encode, most, set()
 
     def learn(self, words: set[str]) -> None:
         """Make sure that the ids of all ``words`` are known."""
-        self.again |= words & self.keys()
-        if len(self) > CACHED_WORDS:
+        new = words.difference(self)
+        self.again |= words - new
+        if len(self) > self.most:
             kept = {w: self[w] for w in self.again}
             self.clear()
-            self.update(kept if len(kept) < CACHED_WORDS // 2 else {})
+            self.update(kept if len(kept) < self.most // 2 else {})
             self.again = set()
-        if new := list(words.difference(self)):
+            new = words.difference(self)
+        if new := list(new):
             self.update(zip(new, self.encode(new)))
 
 
@@ -264,6 +268,37 @@ class TextEncoder(ABC):
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
+        plain = [bool(t) and not _LOOSE_SPACE.search(t) and not (self.cut and self.cut.search(t)) for t in texts]
+        spaced = iter(self._encode_spaced([t for t, p in zip(texts, plain) if p]))
+        others = iter(self._encode_any([t for t, p in zip(texts, plain) if not p]))
+        return [next(spaced if p else others) for p in plain]
+
+    def _encode_spaced(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens in which every space opens a word.
+
+        Array operations find the distinct pieces and put their ids in place.
+        """
+        if not texts:
+            return []
+        lists = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        bounds, pieces = lists.offsets.to_numpy(), lists.values
+        inner = np.ones(len(pieces), bool)
+        inner[bounds[:-1]] = False
+        coded = pieces.filter(pa.array(inner)).dictionary_encode()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist() + [p + HEAD for p in pieces.take(pa.array(bounds[:-1])).to_pylist()]
+        self.pieces.learn(set(names))
+        known = list(map(self.pieces.__getitem__, names))
+        code = np.empty(len(pieces), np.int64)
+        code[inner], code[bounds[:-1]] = coded.indices.to_numpy(), np.arange(len(names) - len(texts), len(names))
+
+        sizes = np.array([len(x) // 4 for x in known], np.int64)
+        n = sizes[code]
+        reached = np.append(0, np.cumsum(n))
+        at = np.repeat((np.cumsum(sizes) - sizes)[code] - reached[:-1], n) + np.arange(reached[-1])
+        data, ends = np.frombuffer(b"".join(known), "<u4")[at].tobytes(), (4 * reached[bounds]).tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _encode_any(self, texts: list[str]) -> list[bytes]:
         runs = []
         for text in texts:
             parts = self.cut.split(text) if self.cut and self.cut.search(text) else [text]

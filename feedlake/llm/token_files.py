@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.llm.bpe import TextEncoder, piece_text, read_tokenizer
+from feedlake.llm.bpe import CACHED_PIECES, HEAD, TextEncoder, piece_text, read_tokenizer
 from feedlake.llm.storage import shared_path
 from feedlake.llm.words import text_slices
 
 END_ID = 2
+JOINED_PIECES = 1 << 14
 WRITER_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
@@ -38,15 +39,46 @@ WRITER_OPTIONS = {
 
 
 class LibraryEncoder(TextEncoder):
-    """Encodes texts with the tokenizers library, which sees each recent piece of text once."""
+    """Encodes texts with the tokenizers library, which sees each recent piece of text once.
+
+    Pieces that a space precedes go to the library as one text, which takes it
+    about half the time.  Tokens stand for all bytes of a text, so their sizes
+    tell which of them belong to a piece.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ids = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        self.sizes[list(ids.values())] = [len(token) for token in ids]
         super().__init__({t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()})
+        self.pieces.most = CACHED_PIECES * 4
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        first = [p for p in pieces if p.endswith(HEAD)]
+        inner = [p for p in pieces if not p.endswith(HEAD)]
+        found = dict(zip(first, self._apart(first))) if first else {}
+        for at in range(0, len(inner), JOINED_PIECES):
+            block = inner[at : at + JOINED_PIECES]
+            found.update(zip(block, self._joined(block)))
+        return [found[p] for p in pieces]
+
+    def _joined(self, pieces: list[str]) -> list[bytes]:
+        text = " " + " ".join(pieces)
+        if self.cut and self.cut.search(text):
+            return self._apart(pieces)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        reached = np.append(0, np.cumsum(self.sizes[ids]))
+        ends = np.cumsum([0, *[len(p.encode()) + 1 for p in pieces]])
+        bounds = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[bounds] != ends).any():
+            return self._apart(pieces)
+        data, bounds = ids.tobytes(), (4 * bounds).tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def _apart(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode([piece_text(p) for p in pieces], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         bounds = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))).tolist()
