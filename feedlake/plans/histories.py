@@ -11,6 +11,7 @@ from feedlake.plans import transactions as tx
 from feedlake.plans.analytics import MONTH_START, clean_feed
 from feedlake.plans.transactions import CLEAN_TRANSACTIONS_CTE, NORMALIZED_FEED_SQL
 from feedlake.sources.files import read_table
+from feedlake.sources.tables import computed_once
 
 _TEN = ", ".join(tx.TRANSACTION_COLUMNS)
 
@@ -136,7 +137,8 @@ def risk_features(clean: DataFrame, cases: DataFrame) -> DataFrame:
     a busy account's rows are never ordered together.  Totals are then joined
     to the transactions by account and hour.
     """
-    rows = clean.filter("step IS NOT NULL").withColumn("step", F.col("step").cast("bigint"))
+    rows = clean.filter("step IS NOT NULL").select(F.col("step").cast("bigint").alias("step"), "origin_id", "destination_id", "amount", "fraud")
+    rows = computed_once(rows, "transactions")
     payers = rows.filter("origin_id IS NOT NULL").groupBy("origin_id", "step").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("origin_id").orderBy("step")
     payers = payers.select(
@@ -151,18 +153,19 @@ def risk_features(clean: DataFrame, cases: DataFrame) -> DataFrame:
     events = case_events(cases).checkpoint()
     single = events.select("a", "step", "known").unionByName(events.filter("b IS NOT NULL").select(F.col("b").alias("a"), "step", "known"))
     accounts = rows.select(F.explode(F.array_distinct(F.array("origin_id", "destination_id"))).alias("a"), "step").join(single.select("a").distinct(), "a", "left_semi")
-    known = running_totals(single, accounts, ["a"], "step", "known", inclusive=True).filter("known != 0")
+    known = computed_once(running_totals(single, accounts, ["a"], "step", "known", inclusive=True).filter("known != 0"), "known-cases")
     # A case that names both accounts was counted with each of them.
     pairs = rows.select(F.least("origin_id", "destination_id").alias("a"), F.greatest("origin_id", "destination_id").alias("b"), "step")
     double = events.filter("b IS NOT NULL")
     twice = running_totals(double, pairs.join(double.select("a", "b").distinct(), ["a", "b"], "left_semi"), ["a", "b"], "step", "known", inclusive=True)
 
     of = lambda column, name: known.select(F.col("a").alias(column), "step", F.col("known").alias(name))
+    # Joins by the same account follow each other, so that the rows are exchanged once for both.
     joined = (
         rows.withColumn("a", F.least("origin_id", "destination_id")).withColumn("b", F.greatest("origin_id", "destination_id"))
         .join(payers, ["origin_id", "step"], "left")
-        .join(receivers, ["destination_id", "step"], "left")
         .join(of("origin_id", "_payer"), ["origin_id", "step"], "left")
+        .join(receivers, ["destination_id", "step"], "left")
         .join(of("destination_id", "_receiver"), ["destination_id", "step"], "left")
         .join(twice.withColumnRenamed("known", "_both"), ["a", "b", "step"], "left")
     )
