@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import histories
+from feedlake.plans import histories, model
+
+REPORTS = {
+    "scores": model.fraud_scores,
+}
+
 
 @pytest.fixture
 def counted(spark):
@@ -24,6 +29,13 @@ def counted(spark):
     return rows.mapInArrow(count, rows.schema), computed
 
 
+@pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
+def test_transactions_are_computed_once(counted, report):
+    clean, computed = counted
+    report(clean).collect()
+    assert computed.value == 400
+
+
 def test_risk_features_compute_transactions_once(spark, counted):
     clean, computed = counted
     cases = spark.createDataFrame([], "case_id long, update_id long, updated_ts timestamp_ntz, origin_id string, destination_id string, fraud boolean")
