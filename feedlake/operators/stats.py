@@ -1,10 +1,8 @@
 """Order statistics and sketches over grouped values.
 
-``exact_percentiles`` first counts each (group, value) pair, a map-side
-combined aggregation, so repeated values never travel twice.  Approximate
-quantile sketches then split each group into value buckets whose counts
-give exact rank offsets, and only the buckets holding a wanted rank are
-ranked exactly.  No task ever holds a whole group.
+``exact_percentiles`` ranks only the values near a wanted rank.  Approximate
+quantile sketches say where these lie, and counts of the values below them,
+combined map-side, give exact rank offsets.  No task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.sources.tables import computed_once
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -29,25 +29,23 @@ def exact_percentiles(
     with NULL keys are groups too; probability 1.0 gives the maximum.
     Output columns: groups, ``n``, names.
 
-    Exact selection without one task per group: values are counted per
-    (group, value); a mergeable quantile sketch cuts each group into about
-    ``buckets`` value ranges; bucket counts give each bucket's rank offset;
-    only the buckets holding a wanted rank are ranked exactly, each in its
-    own window partition of about 1/``buckets`` of the group's values.
+    Exact selection without one task per group: a mergeable quantile sketch
+    gives bounds just below and above each wanted rank, which cut the group's
+    values into ranges.  Counting the ranges gives their rank offsets, and only
+    those holding a wanted rank are ranked exactly, each in its own window
+    partition of about 1/``buckets`` of the group's values.  ``df`` is read
+    three times, so it should be stored rows.
     """
     groups = list(groups)
     g = [F.col(c) for c in groups]
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({min(max(p + d / (2 * buckets), 0.0), 1.0) for p in probs for d in (-1, 1)})
     bounds = df.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10_000).alias("_bounds"))
-    bounds = bounds.select(*[F.col(c).alias(f"_g_{c}") for c in groups], "_bounds")
+    bounds = computed_once(bounds.select(*[F.col(c).alias(f"_g_{c}") for c in groups], "_bounds"), "bounds")
     on = F.lit(True)
     for c in groups:
         on = on & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-    bucketed = counted.join(bounds, on).select(
-        *g, value, "_c", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket")
-    )
-    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("_c").alias("_bc"))
+    bucketed = df.join(bounds, on).select(*g, value, F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket"))
+    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bc"))
     in_group = Window.partitionBy(*groups)
     offsets = per_bucket.select(
         *g,
@@ -65,11 +63,12 @@ def exact_percentiles(
     for _, k, k1 in wanted:
         for idx in (k, k1):
             holds = holds | ((F.col("_off") <= idx) & (idx < F.col("_off") + F.col("_bc")))
-    needed = offsets.filter(holds).select(*[F.col(c).alias(f"_g_{c}") for c in groups], "_bucket", "_off", "n")
+    needed = offsets.filter(holds).select(*[F.col(c).alias(f"_g_{c}") for c in groups], F.col("_bucket").alias("_nb"), "_off", "n")
+    needed = computed_once(needed, "ranges")
     on = F.col("_bucket") == F.col("_nb")
     for c in groups:
         on = on & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-    picked = bucketed.join(needed.withColumnRenamed("_bucket", "_nb"), on)
+    picked = bucketed.join(needed, on).groupBy(*groups, "_bucket", "_off", "n", value).agg(F.count(F.lit(1)).alias("_c"))
     local = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = picked.withColumn("_hi", F.col("_off") + F.sum("_c").over(local) - 1).withColumn(
         "_lo", F.col("_hi") - F.col("_c") + 1

@@ -22,6 +22,7 @@ from feedlake.operators.stats import finite_sum, not_nan
 from feedlake.plans import transactions as tx
 from feedlake.plans.transactions import CLEAN_TRANSACTIONS_CTE
 from feedlake.sources.files import read_table
+from feedlake.sources.tables import computed_once
 
 MONTH_START = "2024-03-01"
 
@@ -407,7 +408,7 @@ FROM clean WHERE step IS NOT NULL GROUP BY 1
 
 def amount_percentiles(clean: DataFrame) -> DataFrame:
     """Exact p50, p90, p99 (linear interpolation) and max amount per upper-cased type."""
-    rows = tx.upper_type(clean).filter(not_nan("amount"))
+    rows = computed_once(tx.upper_type(clean).filter(not_nan("amount")).select("type", "amount"), "amounts")
     return stats.exact_percentiles(rows, ["type"], "amount", [0.5, 0.9, 0.99, 1.0], ["p50", "p90", "p99", "max"])
 
 
@@ -427,10 +428,11 @@ FROM clean WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY 1
 def amount_outliers(clean: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Rows whose amount lies more than ``threshold`` scaled MADs from the type's median."""
     rows = tx.upper_type(clean).filter(not_nan("amount") & (F.abs("amount") != float("inf")))
-    med = stats.exact_percentiles(rows, ["type"], "amount", [0.5], ["_m"]).select(F.col("type").alias("_t"), "_m")
+    rows = computed_once(rows.select("type", "origin_id", "destination_id", "step", "amount"), "amounts")
+    med = computed_once(stats.exact_percentiles(rows, ["type"], "amount", [0.5], ["_m"]).select(F.col("type").alias("_t"), "_m"), "medians")
     with_m = rows.join(med, rows["type"].eqNullSafe(med["_t"])).drop("_t")
     dev = with_m.withColumn("_d", F.abs(F.col("amount") - F.col("_m")))
-    mad = stats.exact_percentiles(dev, ["type"], "_d", [0.5], ["_mad"]).select(F.col("type").alias("_t"), "_mad")
+    mad = computed_once(stats.exact_percentiles(dev, ["type"], "_d", [0.5], ["_mad"]).select(F.col("type").alias("_t"), "_mad"), "deviations")
     scored = dev.join(mad, dev["type"].eqNullSafe(mad["_t"])).filter(F.col("_mad") > 0)
     scored = scored.withColumn("score", F.col("_d") / (F.lit(1.4826) * F.col("_mad")))
     return scored.filter(F.col("score") > threshold).select("type", "origin_id", "destination_id", "step", "amount", "score")

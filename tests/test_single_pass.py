@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import histories, model
+from feedlake.plans import analytics, histories, model
 
 REPORTS = {
+    "outliers": analytics.amount_outliers,
+    "percentiles": analytics.amount_percentiles,
     "scores": model.fraud_scores,
 }
 
