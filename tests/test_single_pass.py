@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import analytics, histories, model
+from feedlake.plans import analytics, histories, loading, model
 
 REPORTS = {
     "outliers": analytics.amount_outliers,
     "percentiles": analytics.amount_percentiles,
+    "files": loading.write_in_batches,
     "scores": model.fraud_scores,
 }
 
