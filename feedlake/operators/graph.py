@@ -42,15 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _cut(edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("c", F.col("v")))
     while True:
         from_neighbours = e.join(labels.withColumnRenamed("v", "dst"), "dst").select(F.col("src").alias("v"), "c")
-        best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))
+        own = labels.withColumn("_old", F.col("c"))
+        best = from_neighbours.unionByName(own, allowMissingColumns=True).groupBy("v").agg(F.min("c").alias("c"), F.max("_old").alias("_old"))
         pointer = best.select(F.col("v").alias("_pv"), F.col("c").alias("_pc"))
         jumped = best.join(pointer, best["c"] == pointer["_pv"], "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("_pc"), F.col("c"))).alias("c")
+            "v", F.least(F.col("c"), F.coalesce(F.col("_pc"), F.col("c"))).alias("c"), "_old"
         )
         jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("c", "_old"), "v").filter(F.col("c") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        settled = jumped.filter(F.col("c") != F.col("_old")).isEmpty()
+        labels = jumped.select("v", "c")
+        if settled:
             return labels.withColumnRenamed("c", "component")
 
 
