@@ -66,36 +66,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Data
 
     ``r(v) = (1 - d) / N + d * (sum over u->v of r(u) / out(u) + D / N)``,
     where ``D`` is the rank held by vertices without out-edges; ranks sum to
-    1.  Iterates until no rank changes by more than ``tol`` of its value, so
-    each rank lies within about ``tol * d / (1 - d)`` of the fixed point,
-    relative to itself, however many vertices there are.  Each round shrinks
-    the error by ``damping``, so the rounds end.
+    1.  What ``D`` adds is the same for all vertices, so ranks are in
+    proportion to the fixed point of ``x(v) = 1 + d * sum of x(u) / out(u)``,
+    which is found without it.  That takes as many rounds as the longest path
+    has edges, or, where edges form rings, until no value changes by more than
+    ``tol`` of itself.  Each round shrinks the error by ``damping``.
     """
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
+    e = _cut(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = _cut(e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")))
-    vertices = _cut(e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct())
-    n = vertices.count()
-    if n == 0:
-        return vertices.withColumn("rank", F.lit(None).cast("double"))
-    has_out = _cut(weighted.select(F.col("src").alias("v")).distinct())
-    ranks = _cut(vertices.withColumn("rank", F.lit(1.0 / n)))
+    weighted = _cut(e.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_w")))
+    values = _cut(e.select(F.explode(F.array("src", "dst")).alias("v")).distinct().withColumn("x", F.lit(1.0)))
     while True:
-        spread = weighted.join(ranks.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("_w")).alias("_in")
-        )
-        dangling = ranks.join(has_out, "v", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        new = vertices.join(spread.withColumnRenamed("dst", "v"), "v", "left").select(
-            "v",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling.scalar() / F.lit(n))).alias("rank"),
-        )
-        new = _cut(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "v").agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))
-        ).first()[0]
-        ranks = new
-        if delta < tol:
-            return ranks
+        spread = weighted.join(values.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("x") * F.col("_w")).alias("_in"))
+        new = _cut(values.join(spread, "v", "left").select("v", (1 + F.coalesce("_in", F.lit(0.0))).alias("x"), F.col("x").alias("_old")))
+        change, total = new.agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")), F.sum("x")).first()
+        values = new.select("v", "x")
+        if change is None or change < tol:
+            return values.select("v", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def hops_from(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:

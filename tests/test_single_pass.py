@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import analytics, histories, loading, model
+from feedlake.plans import analytics, graphs, histories, loading, model
 
 REPORTS = {
     "outliers": analytics.amount_outliers,
     "percentiles": analytics.amount_percentiles,
     "files": loading.write_in_batches,
+    "ranks": graphs.account_ranks,
     "scores": model.fraud_scores,
 }
 
