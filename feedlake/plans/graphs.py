@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import graph
 from feedlake.plans import transactions as tx
 from feedlake.plans.analytics import clean_feed
+from feedlake.sources.tables import computed_once
 
 FLOW_TYPES = ["TRANSFER", "CASH_OUT"]
 
@@ -45,6 +46,7 @@ def account_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_hops(clean: DataFrame, max_hops: int = 4) -> DataFrame:
     """Accounts within ``max_hops`` transfer or cash-out hops downstream of a fraud sender."""
+    clean = computed_once(clean.select("type", "origin_id", "destination_id", "fraud"), "flows")
     seeds = clean.filter(F.col("fraud") & F.col("origin_id").isNotNull()).select(F.col("origin_id").alias("v"))
     reached = graph.hops_from(_edges(clean, FLOW_TYPES), seeds, max_hops)
     return reached.select(F.col("v").alias("account_id"), F.col("hops").cast("int").alias("hops"), F.col("via").alias("via_seed"))

@@ -10,6 +10,7 @@ REPORTS = {
     "outliers": analytics.amount_outliers,
     "percentiles": analytics.amount_percentiles,
     "files": loading.write_in_batches,
+    "hops": graphs.fraud_hops,
     "ranks": graphs.account_ranks,
     "scores": model.fraud_scores,
 }
