@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm.words import text_slices
 
-#: Pieces and words whose ids a task remembers; a million of them take about 300 MB.
+#: Pieces and words whose ids a task remembers; a million of them take about 200 MB.
 CACHED_PIECES = 1 << 17
 #: Marks the first piece of a text, which no space precedes.  A lone surrogate is never part of a text.
 HEAD = "\ud800"
