@@ -13,6 +13,11 @@ answers:* each class is first compared with the leader of its list.  If they
 are linked, it belongs to the leader's group and takes over the group's
 answers; afterwards it is compared only with classes of other groups.  So a
 list of near copies, however long, needs one comparison for each of them.
+
+Sets that are almost similar enough may still form many pairs.  These are
+not listed: they only tell which classes lie in one *region*.  The whole sets
+of a region are then compared block by block with matrix products, which
+return no more links than join the classes of a block.
 """
 
 from __future__ import annotations
@@ -34,6 +39,9 @@ from feedlake.operators.graph import connected_components
 COMMON_SHINGLES = 1 << 20
 LEAST_REPEATS = 3
 BLOCK = 128
+#: Whole sets are compared in blocks with at most so many shingles, and so many of these at a time.
+BLOCK_SHINGLES = 1 << 17
+PRODUCT_SHINGLES = 1 << 13
 COMPARED = 1 << 20
 #: A class in a list: its first shingles also set one of 256 bits each.
 _ENTRY = np.dtype([("c", "<i8"), ("component", "<i8"), ("n", "<i8"), ("at", "<i8"), ("bits", "<u8", 4)])
@@ -176,8 +184,37 @@ def _can_match(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
     return can
 
 
-def _matches(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Classes that can match between the entries x and y of each pair of blocks, which have these sizes."""
+def _joined(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest pairs that connect the same numbers as these do: each number with the least one that it reaches."""
+    numbers, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    least = np.arange(len(numbers))
+    while True:
+        low, new = np.minimum(least[a], least[b]), least.copy()
+        for at in (a, b, least[a], least[b]):
+            np.minimum.at(new, at, low)
+        new = new[new]
+        if (new == least).all():
+            others = np.flatnonzero(least != np.arange(len(numbers)))
+            return numbers[least[others]], numbers[others]
+        least = new
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether entries have clearly more bits in common than unrelated sets with as many bits."""
+    n_x, n_y, both = (np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in (x["bits"], y["bits"], x["bits"] & y["bits"]))
+    by_chance = n_x * n_y / 256
+    return both - by_chance > (np.minimum(n_x, n_y) - by_chance) / 5
+
+
+def _matches(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, percent: int) -> list[np.ndarray]:
+    """What can match between the entries x and y of each pair of blocks, which have these sizes: src, dst and alike.
+
+    Near copies can form many pairs, so those that are ``alike`` are only
+    connected.  Others, which share a shingle by chance, are few; each pair is
+    returned, as most of them turn out to have nothing else in common.
+    """
+    alike, others = ([(x["c"][:0], x["c"][:0])] for _ in range(2))
     first_x, first_y, work = np.cumsum(n_x) - n_x, np.cumsum(n_y) - n_y, np.cumsum(n_x * n_y)
     at = 0
     while at < len(n_x):
@@ -190,12 +227,18 @@ def _matches(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, per
         differ = x["component"][i] != y["component"][j]
         a, b = x[i[differ]], y[j[differ]]
         can = _can_match(a, b, percent)
-        yield np.minimum(a["c"][can], b["c"][can]), np.maximum(a["c"][can], b["c"][can])
+        a, b = a[can], b[can]
+        near = _alike(a, b)
+        alike.append(_joined(a["c"][near], b["c"][near]))
+        others.append((np.minimum(a["c"], b["c"])[~near], np.maximum(a["c"], b["c"])[~near]))
         at = to
+    alike = _joined(*map(np.concatenate, zip(*alike)))
+    src, dst = map(np.concatenate, zip(alike, *others))
+    return [src, dst, np.arange(len(src)) < len(alike[0])]
 
 
 def _blocks(entries: DataFrame, percent: int) -> DataFrame:
-    """Lists cut into blocks of neighbouring entries: pairs (src, dst) that can match within a block, and blocks.
+    """Lists cut into blocks of neighbouring entries: pairs (src, dst, alike) that can match within a block (see ``_matches``), and blocks.
 
     Only blocks whose list may go on elsewhere are returned, each with the
     bounds of its components, sizes and places.
@@ -214,8 +257,8 @@ def _blocks(entries: DataFrame, percent: int) -> DataFrame:
             start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             cut = np.flatnonzero((np.arange(len(token)) - start) % BLOCK == 0)
             size = np.diff(np.append(cut, len(token)))
-            for src, dst in _matches(own, own, size, size, percent):
-                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), *[pa.nulls(len(src), t) for t in kinds]], names)
+            found = _matches(own, own, size, size, percent)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), *[pa.nulls(len(found[0]), t) for t in kinds]], names)
 
             many = np.append(cut[1:] == start[cut[1:]], True)  # the next block opens another list
             going_on = ~(many & (cut == start[cut])) | (token[cut] == token[0]) | (token[cut] == token[-1])
@@ -225,16 +268,21 @@ def _blocks(entries: DataFrame, percent: int) -> DataFrame:
             held = pa.array([own[ends[k] : ends[k + 1]].tobytes() for k in kept], pa.binary())
             component, n = own["component"], own["n"]
             bounds = [pa.array(token[cut][kept]), least(component), most(component), least(n), most(n), most(n - own["at"])]
-            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(kept), pa.int64())] * 2, *bounds, held], names)
+            none = [pa.nulls(len(kept), t) for t in (pa.int64(), pa.int64(), pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*none, *bounds, held], names)
 
     kinds = [pa.int64()] * 6 + [pa.binary()]
-    names = ["src", "dst", "token", "from_component", "to_component", "from_n", "to_n", "rest", "entries"]
+    names = ["src", "dst", "alike", "token", "from_component", "to_component", "from_n", "to_n", "rest", "entries"]
+    schema = "src long, dst long, alike boolean, " + ", ".join(f"{x} long" for x in names[3:-1]) + ", entries binary"
     order = ["token", "component", "n", "at", "c"]
-    return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, ", ".join(f"{x} long" for x in names[:-1]) + ", entries binary")
+    return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+
 
+def regions_between_groups(lists: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """c and region of classes that share a list with one they can be linked with, in another of the ``groups`` (v, component).
 
-def pairs_between_groups(lists: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (src, dst) that share a list and can be linked, but belong to different groups (v, component)."""
+    Two such classes are in the same region.
+    """
     known = classes.select("c", "bits").join(groups.withColumnRenamed("v", "c"), "c", "left").withColumn("component", F.coalesce("component", "c"))
     rows = lists.select("token", "c", "n", "at").join(known, "c")
     found = stored(_blocks(rows, percent).withColumn("block", F.monotonically_increasing_id()), "blocks")
@@ -252,13 +300,16 @@ def pairs_between_groups(lists: DataFrame, classes: DataFrame, groups: DataFrame
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             sides = [np.frombuffer(b"".join(batch.column(x).to_pylist()), _ENTRY) for x in ("x", "y")]
             sizes = [pc.binary_length(batch.column(x)).to_numpy().astype(np.int64) // _ENTRY.itemsize for x in ("x", "y")]
-            for src, dst in _matches(*sides, *sizes, percent):
-                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _matches(*sides, *sizes, percent))], ["src", "dst", "alike"])
 
-    between = a.join(b, near).select(col("a.entries").alias("x"), col("b.entries").alias("y")).mapInArrow(run, "src long, dst long")
-    return found.filter("src IS NOT NULL").select("src", "dst").unionByName(between).distinct()
+    between = a.join(b, near).select(col("a.entries").alias("x"), col("b.entries").alias("y")).mapInArrow(run, "src long, dst long, alike boolean")
+    pairs = stored(found.filter("src IS NOT NULL").select("src", "dst", "alike").unionByName(between).distinct(), "matches")
+    others = stored(pairs.filter("NOT alike").select("src", "dst"), "other-matches")
+    return connected_components(pairs.filter("alike").select("src", "dst").unionByName(plausible(others, classes, percent))).toDF("c", "region")
 
 
 def _both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -283,11 +334,8 @@ def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.size(F.array_intersect("x.first", "y.first")) >= least).select("src", "dst")
 
 
-def linked_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the stored ``pairs`` (src, dst) whose whole sets have 100 * intersection >= percent * union.
-
-    ``classes`` (c, lead, set_id) tells which document has the set of a class.
-    """
+def whole_sets(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """c and all shingles of the ``wanted`` classes (c, lead, set_id), read from the documents that have their sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SHORT_SLICE_BYTES):
@@ -298,31 +346,115 @@ def linked_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int
             sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(value.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("c").filter(same), sets.filter(same)], ["c", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(sent_if_small(stored(wanted, "wanted")), "lead")
+    return stored(texts.select("c", "set_id", "text").mapInArrow(run, "c long, shingles array<long>"), "shingles")
+
+
+def linked_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (src, dst) whose whole sets have 100 * intersection >= percent * union.
+
+    ``classes`` (c, lead, set_id) tells which document has the set of a class.
+    """
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("c")).distinct()
-    wanted = stored(classes.select("c", "lead", "set_id").join(ends, "c"), "wanted")
-    texts = docs.select(F.col("doc_id").cast("long").alias("lead"), "text").join(sent_if_small(wanted), "lead")
-    sets = stored(texts.select("c", "set_id", "text").mapInArrow(run, "c long, shingles array<long>"), "shingles")
+    sets = whole_sets(classes.select("c", "lead", "set_id").join(ends, "c"), docs, size)
     shared = F.size(F.array_intersect("x", "y"))
     return _both_ends(pairs, sets.withColumnRenamed("shingles", "value")).filter(shared * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("src", "dst")
 
 
+def _links(blocks: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect all linked classes of different groups within one block, or between two.
+
+    A block is one array: its number of classes, their ids, groups and sizes, and their shingles.
+    """
+    c, component, n = (np.concatenate([b[1 + i * b[0] : 1 + (i + 1) * b[0]] for b in blocks]) for i in range(3))
+    _, token, times = np.unique(np.concatenate([b[1 + 3 * b[0] :] for b in blocks]), return_inverse=True, return_counts=True)
+    # Only shingles of several sets count; they are numbered anew.
+    number, row = (np.cumsum(times > 1) - 1)[token], np.repeat(np.arange(len(n)), n)
+    several = np.flatnonzero(times[token] > 1)
+    several = several[np.argsort(number[several], kind="stable")]
+    number, row = number[several], row[several]
+    top = blocks[0][0] if len(blocks) > 1 else len(n)
+    low = top if len(blocks) > 1 else 0
+    shared = np.zeros((top, len(n) - low), np.int64)
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, PRODUCT_SHINGLES):
+        a, b = np.searchsorted(number, (first, first + PRODUCT_SHINGLES))
+        has = np.zeros((len(n), PRODUCT_SHINGLES), np.float32)
+        has[row[a:b], number[a:b] - first] = 1
+        shared += (has[:top] @ has[low:].T).astype(np.int64)
+    linked = (shared * (100 + percent) >= percent * (n[:top, None] + n[low:])) & (component[:top, None] != component[low:])
+    i, j = np.nonzero(linked)
+    return _joined(c[i], c[low + j])
+
+
+def links_in_regions(regions: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (src, dst) that connect all linked classes of a region (c, region) that are in different ``groups`` (v, component).
+
+    Sets lie in order of regions and sizes and are cut into blocks.  Blocks
+    of the same region are also compared with each other, unless their sizes
+    or groups rule out a link.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region, c, component, n = (batch.column(x).to_numpy() for x in ("region", "c", "component", "n"))
+            ends, at = np.cumsum(n), 0
+            while at < len(n):
+                most = int(np.searchsorted(ends, ends[at] - n[at] + BLOCK_SHINGLES, side="right"))
+                to = max(at + 1, min(at + BLOCK, most))
+                own = slice(at, to)
+                values = batch.column("shingles").slice(at, to - at).flatten().to_numpy()
+                block = np.concatenate([[to - at], c[own], component[own], n[own], values])
+                src, dst = _links([block], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), *[pa.nulls(len(src), t) for t in kinds]], names)
+                if at == 0 or to == len(n) or region[at - 1] == region[at] or region[to - 1] == region[to]:
+                    bounds = [region[at], region[to - 1], component[own].min(), component[own].max(), n[own].min(), n[own].max()]
+                    yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 2, *[pa.array([x]) for x in bounds], pa.array([block.tobytes()], pa.binary())], names)
+                at = to
+
+    def between(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                found = _links([np.frombuffer(v.as_py(), np.int64) for v in (x, y)], percent)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["src", "dst"])
+
+    kinds = [pa.int64()] * 6 + [pa.binary()]
+    names = ["src", "dst", "from_region", "to_region", "from_component", "to_component", "from_n", "to_n", "sets"]
+    sets = whole_sets(classes.select("c", "lead", "set_id").join(regions, "c").select("c", "lead", "set_id"), docs, size)
+    rows = sets.join(regions, "c").join(groups.toDF("c", "component"), "c", "left")
+    rows = rows.select("region", F.size("shingles").cast("long").alias("n"), "c", F.coalesce("component", "c").alias("component"), "shingles")
+    order = ["region", "n", "c"]
+    schema = ", ".join(f"{x} long" for x in names[:-1]) + ", sets binary"
+    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()), "regions")
+
+    blocks = found.filter("sets IS NOT NULL")
+    ends = blocks.select("block", *names[4:-1], F.explode(F.array_distinct(F.array("from_region", "to_region"))).alias("region"))
+    a, b, col = ends.alias("a"), ends.alias("b"), F.col
+    near = (
+        (col("a.region") == col("b.region"))
+        & (col("a.block") < col("b.block"))
+        & ~((col("a.from_component") == col("b.to_component")) & (col("a.to_component") == col("b.from_component")))
+        & (100 * col("a.to_n") >= percent * col("b.from_n"))
+        & (100 * col("b.to_n") >= percent * col("a.from_n"))
+    )
+    pairs = stored(a.join(b, near).select(col("a.block").alias("src"), col("b.block").alias("dst")).distinct(), "block-pairs")
+    both = _both_ends(pairs, blocks.select(col("block").alias("c"), col("sets").alias("value")))
+    return found.filter("src IS NOT NULL").select("src", "dst").unionByName(both.select("x", "y").mapInArrow(between, "src long, dst long"))
+
+
 def class_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """c and group, the least class that links reach, for every class with a link.
 
     ``classes`` is a stored table of c, lead (the document with the set),
     set_id, n (shingles), first (the rarest ones) and their bits.
     """
-
-    def links(pairs: DataFrame) -> DataFrame:
-        return linked_sets(stored(plausible(pairs, classes, percent), "plausible"), classes, docs, size, percent)
-
     index = classes.select("c", "n", F.posexplode("first").alias("at", "token")).select("token", "c", "n", F.col("at").cast("long").alias("at"))
     lists = stored(shared_lists(index), "shared")
     tried = stored(leader_pairs(lists, percent), "leader-pairs")
-    groups = connected_components(links(tried))
-    others = stored(pairs_between_groups(lists, classes, groups, percent).join(tried, ["src", "dst"], "left_anti"), "other-pairs")
+    groups = connected_components(linked_sets(stored(plausible(tried, classes, percent), "plausible"), classes, docs, size, percent))
+    regions = regions_between_groups(lists, classes, groups, percent)
+    links = links_in_regions(regions, groups, classes, docs, size, percent)
     # Links between groups join these as wholes.
-    return connected_components(groups.select(F.col("v").alias("src"), F.col("component").alias("dst")).unionByName(links(others))).toDF("c", "group")
+    return connected_components(groups.select(F.col("v").alias("src"), F.col("component").alias("dst")).unionByName(links)).toDF("c", "group")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -73,6 +73,14 @@ def test_near_duplicates_in_crowded_regions_equal_comparing_all_pairs(spark, siz
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_in_a_list_are_connected_without_listing_their_pairs():
+    entries = np.zeros(100, similar_sets._ENTRY)
+    entries["c"] = entries["component"] = np.arange(100)
+    entries["n"], entries["bits"][:, 0] = 200, 0xFFFFF
+    src, dst, alike = similar_sets._matches(entries, entries, np.array([100]), np.array([100]), 90)
+    assert sorted(dst) == list(range(1, 100)) and not src.any() and alike.all()
+
+
 def test_empty_table(spark):
     assert similar_sets.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
