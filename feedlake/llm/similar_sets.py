@@ -43,8 +43,10 @@ BLOCK = 128
 BLOCK_SHINGLES = 1 << 17
 PRODUCT_SHINGLES = 1 << 13
 COMPARED = 1 << 20
-#: A class in a list: its first shingles also set one of 256 bits each.
-_ENTRY = np.dtype([("c", "<i8"), ("component", "<i8"), ("n", "<i8"), ("at", "<i8"), ("bits", "<u8", 4)])
+#: The first shingles of a class set one of so many bits each.  With too few, long texts all look alike.
+BITS = 1 << 10
+#: A class in a list.
+_ENTRY = np.dtype([("c", "<i8"), ("component", "<i8"), ("n", "<i8"), ("at", "<i8"), ("bits", "<u8", BITS // 64)])
 
 
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +91,8 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             order = np.lexsort((value, times, np.repeat(np.arange(len(sizes)), sizes)))
             early = np.arange(len(value)) - np.repeat(first[:-1], sizes) < np.repeat(wanted, sizes)
             bounds, rarest = pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), value[order][early]
-            bits = np.zeros((len(sizes), 4), np.uint64)
-            row, bit = np.repeat(np.arange(len(sizes)), wanted), rarest & np.uint64(255)
+            bits = np.zeros((len(sizes), BITS // 64), np.uint64)
+            row, bit = np.repeat(np.arange(len(sizes)), wanted), rarest & np.uint64(BITS - 1)
             np.bitwise_or.at(bits, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -203,7 +205,7 @@ def _joined(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Whether entries have clearly more bits in common than unrelated sets with as many bits."""
     n_x, n_y, both = (np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in (x["bits"], y["bits"], x["bits"] & y["bits"]))
-    by_chance = n_x * n_y / 256
+    by_chance = n_x * n_y / BITS
     return both - by_chance > (np.minimum(n_x, n_y) - by_chance) / 5
 
 
@@ -252,7 +254,7 @@ def _blocks(entries: DataFrame, percent: int) -> DataFrame:
             own = np.empty(len(token), _ENTRY)
             for name in ("c", "component", "n", "at"):
                 own[name] = batch.column(name).to_numpy()
-            own["bits"] = np.frombuffer(b"".join(batch.column("bits").to_pylist()), "<u8").reshape(-1, 4)
+            own["bits"] = np.frombuffer(b"".join(batch.column("bits").to_pylist()), "<u8").reshape(-1, BITS // 64)
             new = np.append(True, token[1:] != token[:-1])
             start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             cut = np.flatnonzero((np.arange(len(token)) - start) % BLOCK == 0)

@@ -81,6 +81,17 @@ def test_near_copies_in_a_list_are_connected_without_listing_their_pairs():
     assert sorted(dst) == list(range(1, 100)) and not src.any() and alike.all()
 
 
+def test_long_unrelated_sets_cannot_match_for_one_shared_shingle():
+    rng = np.random.default_rng(1)
+    entries = np.zeros(100, similar_sets._ENTRY)
+    entries["c"] = entries["component"] = np.arange(100)
+    entries["n"] = 1600
+    for bits in entries["bits"]:
+        for bit in rng.integers(0, 64 * len(bits), similar_sets.n_first(1600, 90)):
+            bits[bit // 64] |= np.uint64(1) << np.uint64(bit % 64)
+    assert not similar_sets._can_match(entries[1:], entries[:-1], 90).any()
+
+
 def test_empty_table(spark):
     assert similar_sets.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
